@@ -1,12 +1,17 @@
 """Keep-first deduplication in table order.
 
 A tap id (``uuid``) may arrive more than once.  The first copy in arrival
-order wins, whatever its status, and all null ids count as one id.  This is
-``row_number() == 1`` over a window partitioned by the id and ordered by
-``_pos``.  Spark plans it with a partial ``WindowGroupLimit`` before the
-shuffle and a final one after it, so a hot id (or the null id) sends at most
-one row per map task across the network, and the shuffle carries only the
-columns later steps read.
+order wins, whatever its status, and all null ids count as one id.
+
+``keep_first`` is ``row_number() == 1`` over a window partitioned by the id
+and ordered by ``_pos``.  Spark plans it with a partial ``WindowGroupLimit``
+before the shuffle and a final one after it, so a hot id (or the null id)
+sends at most one row per map task across the network, and the shuffle
+carries only the columns later steps read.
+
+``mark_first`` keeps every row and flags the first copy.  It finds the first
+position of each id with a partial aggregation, then joins back on the pair
+(id, position), which is unique, so no single id lands in one task.
 """
 
 from __future__ import annotations
@@ -23,10 +28,15 @@ def keep_first(df: DataFrame, key: str = "uuid", order: str = POS) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def mark_first(df: DataFrame, key: str = "uuid", order: str = POS, name: str = "_first") -> DataFrame:
-    """Keep every row and flag the first of each ``key`` by ``order``."""
-    w = Window.partitionBy(key).orderBy(order)
-    return df.withColumn(name, F.row_number().over(w) == 1)
+def mark_first(df: DataFrame, key: str = "uuid", order: str = POS, name: str = "is_first") -> DataFrame:
+    """Every row, with ``name`` true on the first row of each ``key``."""
+    firsts = df.groupBy(F.col(key).alias("_fk")).agg(F.min(order).alias("_fpos"))
+    joined = df.join(
+        firsts,
+        F.col(key).eqNullSafe(F.col("_fk")) & (F.col(order) == F.col("_fpos")),
+        "left",
+    )
+    return joined.withColumn(name, F.col("_fpos").isNotNull()).drop("_fk", "_fpos")
 
 
 def duplicate_rows(df: DataFrame, key: str = "uuid") -> DataFrame:
