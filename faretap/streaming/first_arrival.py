@@ -1,26 +1,29 @@
 """Keep-first deduplication on a stream, exactly once.
 
-Taps arrive as files; arrival order is file name, then row.  A streaming
-aggregation keeps, per (source) uuid, the first copy by arrival position,
-``min(struct(_pos, ...))``, in the state store on the JVM side (RocksDB when
-configured), so the state is one row per distinct uuid and never a group of
-rows.  It runs in update mode: each micro-batch emits the current first copy
-of every uuid the batch touched.
-
-``foreachBatch`` then keeps only uuids seen for the first time: those whose
-first copy lies after the high-water mark, the greatest arrival position of
-all earlier batches.  The batch's updates are written to a folder named
-after the batch and read back before the job's own step runs.  Every write of a batch goes to folders named after the
-batch id and replaces them, and the mark of batch ``n`` is read from the
-marks of batches before ``n``.  A batch replayed after a stop therefore
-writes the same rows again, and nothing is lost or repeated.
+Taps arrive as files.  A tap's arrival is its micro-batch, then its place in
+table order (file name, then row) within the batch.  A streaming aggregation
+keeps, per uuid, the first copy by arrival, ``min(struct(batch time, _pos,
+...))``, and the batch time it was last seen, in the state store on the JVM
+side (RocksDB when configured), so the state is one row per distinct uuid
+and never a group of rows.  The batch time is Spark's micro-batch timestamp,
+which is recorded in the offset log and therefore the same when a batch is
+replayed.
+
+The aggregation runs in update mode: each micro-batch emits the current first
+copy of every uuid it touched.  A uuid is new in the batch exactly when its
+first copy was seen in this batch, that is when its first and last batch
+times are equal.  ``foreachBatch`` writes the batch's updates to a folder
+named after the batch id (replacing it) and hands the new first copies to
+the job's own step, whose writes are also per batch.  A batch replayed after
+a stop therefore writes the same rows again, and nothing is lost or
+repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretap.schemas import BUS_COLUMNS, SHELTER_COLUMNS
@@ -58,9 +61,10 @@ def tap_stream(spark: SparkSession, tables_dir: str, source: str, max_files_per_
 
 
 def first_arrival_updates(stream: DataFrame, payload: list[str], keys: list[str]) -> DataFrame:
-    """Per key: the first copy by arrival, and the last position seen."""
-    first = F.min(F.struct(F.col(POS), *[F.col(c) for c in payload])).alias("first")
-    return stream.groupBy(*keys).agg(first, F.max(POS).alias("_last"))
+    """Per key: the first copy by arrival, and the batch time it was last seen."""
+    stream = stream.withColumn("_seen", F.current_timestamp())
+    first = F.min(F.struct(F.col("_seen").alias("seen"), F.col(POS), *[F.col(c) for c in payload])).alias("first")
+    return stream.groupBy(*keys).agg(first, F.max("_seen").alias("_last"))
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -69,22 +73,6 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _mark_of(spark: SparkSession, marks: str, batch_id: int) -> Column | None:
-    """The high-water mark before ``batch_id``, or None before the first batch."""
-    if not folder_exists(spark, marks):
-        return None
-    earlier = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-    row = earlier.agg(F.max("mark").alias("m")).first()
-    if row is None or row["m"] is None:
-        return None
-    m = row["m"]
-    return F.struct(
-        F.lit(m["file"]).alias("file"),
-        F.lit(m["block"]).cast("bigint").alias("block"),
-        F.lit(m["row"]).cast("bigint").alias("row"),
-    )
-
-
 def run_first_arrivals(
     spark: SparkSession,
     streams: list[DataFrame],
@@ -112,7 +100,6 @@ def run_first_arrivals(
     single = len(streams) == 1
     keys = ["uuid"] if single else ["source", "uuid"]
     updates = first_arrival_updates(stream.drop("source") if single else stream, payload, keys)
-    marks = f"{work}/marks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch's updates are written once and read back, so the steps
@@ -120,15 +107,10 @@ def run_first_arrivals(
         updates_dir = f"{work}/updates/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(updates_dir)
         written = spark.read.parquet(updates_dir)
-        mark = _mark_of(spark, marks, batch_id)
-        new = written if mark is None else written.where(F.col(f"first.{POS}") > mark)
+        new = written.where(F.col("first.seen") == F.col("_last"))
         source_col = F.lit(label).alias("source") if single else F.col("source")
         rows = new.select(source_col, "uuid", *[F.col(f"first.{c}").alias(c) for c in [POS, *payload]])
         on_new(rows, batch_id)
-        top = written.agg(F.max("_last").alias("mark"))
-        top.where(F.col("mark").isNotNull()).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{marks}/batch_id={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
