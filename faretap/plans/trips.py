@@ -172,3 +172,17 @@ CARD_SESSIONS_SQL = (
     "SELECT card_number_var, min(waktu_transaksi) AS session_start, max(waktu_transaksi) AS session_end, "
     "count(*) AS taps, list_sort(list_distinct(list(source))) AS sources FROM g GROUP BY card_number_var, sid"
 )
+
+
+def shelter_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted PageRank of shelters in the network of rider trips."""
+    from faretap.operators.pagerank import pagerank
+    from faretap.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    trips = card_trip_chains(spark, tables_dir)
+    edges = trips.groupBy(F.col("origin").alias("src"), F.col("destination").alias("dst")).agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    ranks = pagerank(edges)
+    return ranks.select(F.col("node").alias("shelter_name_var"), "rank")
