@@ -4,7 +4,8 @@ All three share two measures: ``jumlah_pelanggan`` counts taps with a card
 number (taps, not distinct riders; a tap without a card still adds its fare)
 and ``total_amount`` sums the fare.  Groups with a null key are left out.
 Each is one partial aggregation per task and one small shuffle of partial
-sums, so the cost is a single pass over the clean taps.
+sums, so the cost is a single pass over the clean taps.  The jobs return the
+rows unordered; the CSV sink sorts a report by its keys when it writes it.
 
 The card-type and fare reports pool bus and shelter taps and so have equal
 totals per day and direction.  The route report covers only bus taps that
@@ -90,19 +91,19 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 def report_by_card_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily taps and revenue per day, card type and direction; the flagship."""
     c = cleaned(spark, tables_dir)
-    return card_type_report(c.pooled(REPORT_INPUT)).orderBy("tanggal", "card_type", "gate_in_boo")
+    return card_type_report(c.pooled(REPORT_INPUT))
 
 
 def report_by_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily taps and revenue per day, exact fare and direction."""
     c = cleaned(spark, tables_dir)
-    return fare_report(c.pooled(REPORT_INPUT)).orderBy("tanggal", "tarif", "gate_in_boo")
+    return fare_report(c.pooled(REPORT_INPUT))
 
 
 def report_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily taps and revenue per day, route and direction over routed bus taps."""
     c = cleaned(spark, tables_dir)
-    return route_report(c.routed()).orderBy("tanggal", "route_code", "route_name", "gate_in_boo")
+    return route_report(c.routed())
 
 
 def build_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
