@@ -85,7 +85,7 @@ def coerce_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct.select("flag_text", coerce_flag("flag_text").alias("flag"))
 
 
-def _null_counts(df: DataFrame, source: str, columns: list[str]) -> DataFrame:
+def null_counts(df: DataFrame, source: str, columns: list[str]) -> DataFrame:
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     long = counts.unpivot([], columns, "column_name", "null_count")
     return long.where(F.col("null_count") > 0).select(
@@ -97,8 +97,8 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per column after dedup, before defaults and the status filter."""
     bus = _first_copies(spark, tables_dir, "bus")
     shelter = _first_copies(spark, tables_dir, "shelter")
-    return _null_counts(bus, "bus", BUS_COLUMNS + ["no_body_var_original"]).unionByName(
-        _null_counts(shelter, "shelter", SHELTER_COLUMNS)
+    return null_counts(bus, "bus", BUS_COLUMNS + ["no_body_var_original"]).unionByName(
+        null_counts(shelter, "shelter", SHELTER_COLUMNS)
     )
 
 

@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs of this package at any scale: adaptive query
@@ -27,9 +28,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "faretap", **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "faretap", **conf: str) -> SparkSession:
+    """Create or get a session with the recommended settings applied.
+
+    Without ``master`` the cluster's own setting (``spark-submit --master``)
+    is used, and ``local[*]`` only when none is given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    else:
+        SparkContext._ensure_initialized()
+        if not SparkConf().contains("spark.master"):
+            builder = builder.master("local[*]")
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
