@@ -52,14 +52,55 @@ def route_report(routed: DataFrame) -> DataFrame:
 
 
 REPORT_INPUT = ["tanggal", "card_type_var", "gate_in_boo", "fare_int", "card_number_var"]
+CUBE_KEYS = ["tanggal", "card_type_var", "fare_int", "gate_in_boo"]
+
+
+def tap_cube(taps: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Clean taps with a day, summed to the finest grain any report needs.
+
+    ``n`` counts taps with a card number and ``amount`` sums fares per day,
+    card type, fare, direction (and ``extra`` keys such as the bus).  Every
+    report is a sum over this cube, so the taps are aggregated once, with
+    partial aggregation in each task, and later steps see only cube rows.
+    """
+    keys = CUBE_KEYS + (extra or [])
+    return (
+        taps.where(F.col("tanggal").isNotNull())
+        .groupBy(*keys)
+        .agg(F.count("card_number_var").alias("n"), F.sum("fare_int").alias("amount"))
+    )
+
+
+def _summed(cube: DataFrame, keys) -> DataFrame:
+    return cube.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("jumlah_pelanggan"), F.sum("amount").cast("bigint").alias("total_amount")
+    )
+
+
+def route_report_from_cube(bus_cube: DataFrame, assignments: DataFrame, routes: DataFrame) -> DataFrame:
+    """The route report from the bus cube (keyed also by body number).
+
+    The assignment and route joins run on cube rows, one per day, bus, card
+    type, fare and direction, instead of on taps; a cube row matching two
+    assignments is counted twice, exactly as its taps would be.
+    """
+    from faretap.operators.routes import attach_routes
+
+    matched = attach_routes(bus_cube, assignments, routes).where(
+        F.col("route_code").isNotNull() & F.col("route_name").isNotNull()
+    )
+    return _summed(matched, ["tanggal", "route_code", "route_name", "gate_in_boo"])
 
 
 def reports_of(c: Cleaned) -> dict[str, DataFrame]:
-    taps = c.pooled(REPORT_INPUT)
+    """All three reports from one aggregation of each source's clean taps."""
+    bus_cube = tap_cube(c.bus, ["no_body_var"])
+    shelter_cube = tap_cube(c.shelter)
+    pooled_cube = bus_cube.drop("no_body_var").unionByName(shelter_cube)
     return {
-        "by_card_type": card_type_report(taps),
-        "by_route": route_report(c.routed()),
-        "by_tarif": fare_report(taps),
+        "by_card_type": _summed(pooled_cube, ["tanggal", F.col("card_type_var").alias("card_type"), "gate_in_boo"]),
+        "by_route": route_report_from_cube(bus_cube, c.assignments, c.routes),
+        "by_tarif": _summed(pooled_cube, ["tanggal", F.col("fare_int").alias("tarif"), "gate_in_boo"]),
     }
 
 
@@ -103,14 +144,14 @@ def report_by_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily taps and revenue per day, route and direction over routed bus taps."""
     c = cleaned(spark, tables_dir)
-    return route_report(c.routed())
+    return route_report_from_cube(tap_cube(c.bus, ["no_body_var"]), c.assignments, c.routes)
 
 
 def build_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three reports from one cleaning of the taps, stacked.
 
-    Spark reuses the shared clean-tap stages of one plan (exchange reuse), so
-    the taps are scanned and deduplicated once for all three reports.
+    Each source is deduplicated and aggregated into its cube once; Spark
+    reuses that stage (exchange reuse) for every report built from it.
     """
     return stack_reports(reports_of(cleaned(spark, tables_dir)))
 
