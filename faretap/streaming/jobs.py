@@ -235,11 +235,14 @@ def stream_card_sessions(
     Per micro-batch, only sessions of the touched cards that lie within one
     gap of the new taps are rebuilt: their taps (read from the clean-tap
     history, pruned to the affected days) and the new taps are sessionised
-    again and replace them in a new version of the sessions table.
+    again.  The sessions table is laid out by the day a session starts; the
+    batch rewrites only the days whose sessions changed (dynamic partition
+    overwrite), so the cost of a batch follows its taps, not the history.
     """
     work = work_dir(spark, "stream-sessions")
     taps_dir, table = f"{work}/taps", f"{work}/sessions"
     tap_cols = ["card_number_var", "t_us", "waktu_transaksi", "source", "uuid"]
+    day_of = lambda us: F.to_date(F.timestamp_micros(us).cast("timestamp_ntz"))
 
     def on_new(first: DataFrame, batch_id: int) -> None:
         clean = clean_first_copies(first).where(
@@ -251,27 +254,35 @@ def stream_card_sessions(
         )
         new.write.mode("overwrite").partitionBy("tanggal").parquet(f"{taps_dir}/batch_id={batch_id}")
         new = spark.read.parquet(f"{taps_dir}/batch_id={batch_id}")
-        prev = _latest_version(spark, table, batch_id)
+        span = new.groupBy("card_number_var").agg(F.min("t_us").alias("_lo"), F.max("t_us").alias("_hi"))
+        window = span.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        if window["lo"] is None:
+            return
         rebuilt_from = new.select(*tap_cols)
-        kept = None
-        if prev is not None:
-            span = new.groupBy("card_number_var").agg(F.min("t_us").alias("_lo"), F.max("t_us").alias("_hi"))
-            hit = prev.join(span, "card_number_var").where(
+        stale = None
+        if folder_exists(spark, table):
+            # Sessions that may touch the new taps start no later than the last
+            # new tap plus a gap; those that end before the first new tap minus
+            # a gap cannot.  Days before are pruned by the start-day layout
+            # once the earliest affected start is known.
+            stored = spark.read.parquet(table)
+            near = stored.where(F.col("start_us") <= F.lit(window["hi"] + gap_us)).where(
+                F.col("end_us") >= F.lit(window["lo"] - gap_us)
+            )
+            hit = near.join(span, "card_number_var").where(
                 (F.col("end_us") >= F.col("_lo") - gap_us) & (F.col("start_us") <= F.col("_hi") + gap_us)
-            ).select("card_number_var", "start_us", "end_us")
-            hit = hit.persist()
+            ).select("card_number_var", "start_us", "end_us", "session_day")
             bounds = hit.agg(F.min("start_us").alias("lo"), F.max("end_us").alias("hi")).first()
             if bounds["lo"] is not None:
-                lo_day = F.to_date(F.timestamp_micros(F.lit(bounds["lo"])).cast("timestamp_ntz"))
-                hi_day = F.to_date(F.timestamp_micros(F.lit(bounds["hi"])).cast("timestamp_ntz"))
                 history = spark.read.parquet(taps_dir).where(
-                    (F.col("batch_id") < batch_id) & F.col("tanggal").between(lo_day, hi_day)
+                    (F.col("batch_id") < batch_id)
+                    & F.col("tanggal").between(day_of(F.lit(bounds["lo"])), day_of(F.lit(bounds["hi"])))
                 )
                 old = history.join(hit, "card_number_var").where(
                     F.col("t_us").between(F.col("start_us"), F.col("end_us"))
                 ).select(*tap_cols)
                 rebuilt_from = rebuilt_from.unionByName(old)
-            kept = prev.join(hit.select("card_number_var", "start_us"), ["card_number_var", "start_us"], "left_anti")
+                stale = hit.select("card_number_var", "start_us", "session_day")
         s = sessions(rebuilt_from, ["card_number_var"], "t_us", gap_us, name="start_us")
         rebuilt = s.groupBy("card_number_var", "start_us").agg(
             F.max("t_us").alias("end_us"),
@@ -279,9 +290,25 @@ def stream_card_sessions(
             F.max("waktu_transaksi").alias("session_end"),
             F.count(F.lit(1)).alias("taps"),
             F.array_sort(F.collect_set("source")).alias("sources"),
+        ).withColumn("session_day", day_of(F.col("start_us")))
+        # Days to rewrite: those of stale sessions and of rebuilt sessions.
+        days = rebuilt.select("session_day")
+        if stale is not None:
+            days = days.unionByName(stale.select("session_day"))
+        days = days.distinct()
+        staged = f"{work}/staged/batch_id={batch_id}"
+        if stale is not None:
+            keep = (
+                spark.read.parquet(table)
+                .join(days, "session_day", "left_semi")
+                .join(stale, ["card_number_var", "start_us", "session_day"], "left_anti")
+            )
+            rebuilt = keep.unionByName(rebuilt)
+        rebuilt.write.mode("overwrite").parquet(staged)
+        (
+            spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("session_day").parquet(table)
         )
-        version = rebuilt if kept is None else kept.unionByName(rebuilt)
-        version.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
     run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), ALL_TAP_COLUMNS, work, on_new)
-    return read_latest(spark, table).select("card_number_var", "session_start", "session_end", "taps", "sources")
+    return spark.read.parquet(table).select("card_number_var", "session_start", "session_end", "taps", "sources")
