@@ -259,3 +259,17 @@ UNKNOWN_SHELTER_NAMES_SQL = (
     + " NOT IN (SELECT " + _FOLD.format(c="shelter_name_var") + " FROM shelter_corridors WHERE shelter_name_var "
     "IS NOT NULL) GROUP BY ALL"
 )
+
+
+def report_by_shelter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily taps and revenue per shelter and direction over clean shelter taps,
+    the shelter-side counterpart of the route report."""
+    s = cleaned(spark, tables_dir).shelter.where(F.col("tanggal").isNotNull())
+    return s.groupBy("tanggal", "shelter_name_var", "gate_in_boo").agg(*measures())
+
+
+REPORT_BY_SHELTER_SQL = (
+    CLEAN_TAPS_SQL
+    + "\nSELECT tanggal, shelter_name_var, gate_in_boo, count(card_number_var) AS jumlah_pelanggan, "
+    "CAST(sum(fare_int) AS BIGINT) AS total_amount FROM shelter_clean WHERE tanggal IS NOT NULL GROUP BY ALL"
+)

@@ -186,3 +186,30 @@ def shelter_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ranks = pagerank(edges)
     return ranks.select(F.col("node").alias("shelter_name_var"), "rank")
+
+
+def transfer_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, clean bus taps with a card, how many were followed within an
+    hour by a shelter entry of the same card, and that share."""
+    c = cleaned(spark, tables_dir)
+    bus = c.bus.where(F.col("card_number_var").isNotNull() & F.col("waktu_transaksi").isNotNull())
+    daily = bus.groupBy("tanggal").agg(F.count(F.lit(1)).alias("bus_taps"))
+    transfers = bus_to_shelter_transfers(spark, tables_dir)
+    moved = transfers.join(bus.select(F.col("uuid").alias("bus_uuid"), "tanggal"), "bus_uuid").groupBy("tanggal").agg(
+        F.count(F.lit(1)).alias("transfers")
+    )
+    out = daily.join(moved, "tanggal", "left").select(
+        "tanggal", "bus_taps", F.coalesce(F.col("transfers"), F.lit(0)).cast("bigint").alias("transfers")
+    )
+    return out.withColumn("transfer_rate", F.col("transfers") / F.col("bus_taps"))
+
+
+TRANSFER_RATE_BY_DAY_SQL = (
+    BUS_TO_SHELTER_TRANSFERS_SQL.replace(
+        "SELECT bus_uuid, shelter_uuid, card_number_var, shelter_name_var, minutes FROM p WHERE rn = 1",
+        ", x AS (SELECT bus_uuid FROM p WHERE rn = 1), d AS (SELECT tanggal, uuid FROM bus_clean WHERE "
+        "card_number_var IS NOT NULL AND waktu_transaksi IS NOT NULL) SELECT d.tanggal, count(*) AS bus_taps, "
+        "count(x.bus_uuid) AS transfers, count(x.bus_uuid) / count(*) AS transfer_rate FROM d LEFT JOIN x "
+        "ON x.bus_uuid = d.uuid GROUP BY d.tanggal",
+    )
+)
