@@ -1,6 +1,7 @@
 """Command line: run the daily job.
 
     python -m faretap daily --tables DIR --out DIR [--mode append|replace_days]
+                            [--input-format parquet|csv] [--time-format PATTERN]
                             [--master local[*]] [--load-time "2026-04-01 07:00:00"]
 
 ``--tables`` holds the input tables as Parquet (``bus_taps``, ``shelter_taps``,
@@ -28,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--mode", choices=["append", "replace_days"], default="append")
     daily.add_argument("--master", default=None)
     daily.add_argument("--load-time", default=None)
+    daily.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
+    daily.add_argument("--time-format", default=None)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -44,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         run_dir=f"{out}/run",
         mode=args.mode,
         load_time=load_time,
+        input_format=args.input_format,
+        time_format=args.time_format,
     )
     for row in result.groupBy("report").count().orderBy("report").collect():
         logging.getLogger("faretap").info("%s: %d rows", row["report"], row["count"])

@@ -34,20 +34,23 @@ def pagerank(
     links = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     everything = Window.partitionBy()
-    nodes = nodes.withColumn("n", F.count(F.lit(1)).over(everything)).checkpoint()
-    ranks = nodes.select("node", "n", (F.lit(1.0) / F.col("n")).alias("rank"))
+    nodes = nodes.checkpoint()
+    n = nodes.count()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
 
     done = 0
     while done < max_iter:
         prev = ranks
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("share") * F.col("rank")).alias("c")
+        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node"), (F.col("share") * F.col("rank")).alias("c")
         )
-        step = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-            "node", "n", (F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r0")
+        # Every node appears once with no contribution, so nodes without
+        # in-edges keep their teleport share; one aggregation sums both.
+        summed = contrib.unionByName(nodes.select("node", F.lit(0.0).alias("c"))).groupBy("node").agg(
+            (F.lit(damping) * F.sum("c")).alias("r0")
         )
-        ranks = step.select(
-            "node", "n", (F.col("r0") + (F.lit(1.0) - F.sum("r0").over(everything)) / F.col("n")).alias("rank")
+        ranks = summed.select(
+            "node", (F.col("r0") + (F.lit(1.0) - F.sum("r0").over(everything)) / F.lit(float(n))).alias("rank")
         ).checkpoint()
         done += 1
         if done % check_every == 0 or done == max_iter:
