@@ -24,3 +24,16 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(df)
     assert "ReadSchema" in plan
     assert "balance_after_int" not in plan and "transcode_txt" not in plan and "p_latitude_flo" not in plan
+
+
+def test_card_time_lines_are_split_by_time_bucket(spark, sf0001):
+    """A hot card must not land in one task: every per-card window is also
+    partitioned by a time bucket, and only bucket-level rows are scanned per card."""
+    from faretap.plans import trips
+
+    for job in (trips.card_sessions, trips.card_trip_chains, trips.bus_to_shelter_transfers):
+        plan = _plan(job(spark, sf0001))
+        windows = [line for line in plan.splitlines() if "windowspecdefinition(card_number_var" in line]
+        assert windows
+        for line in windows:
+            assert "_bucket" in line.split("windowspecdefinition(")[1].split(",")[1]
