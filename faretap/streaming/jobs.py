@@ -25,7 +25,6 @@ from faretap.functions import tap_date
 from faretap.operators.routes import attach_routes, load_assignments
 from faretap.operators.timeline import sessions
 from faretap.plans.reports import card_type_report, route_report
-from faretap.schemas import ALL_TAP_COLUMNS
 from faretap.session import work_dir
 from faretap.sources.tables import POS, read_assignments_raw, read_routes
 from faretap.streaming.first_arrival import folder_exists, run_first_arrivals, tap_stream, write_batch
@@ -34,20 +33,33 @@ SESSION_GAP_US = 30 * MICROS_PER_MINUTE
 
 
 def clean_first_copies(first: DataFrame, sources: tuple[str, ...] = ("bus", "shelter")) -> DataFrame:
-    """Clean rows from first copies: typed flags, bus body numbers, defaults,
-    day, and status exactly 'S'."""
+    """Clean rows from first copies: typed flags, bus body numbers (when
+    carried), defaults, day, and status exactly 'S'."""
     typed = type_taps(first)
+
+    def defaults(df: DataFrame, values: dict) -> DataFrame:
+        return df.fillna({k: v for k, v in values.items() if k in df.columns})
+
     parts = []
     if "bus" in sources:
-        parts.append(add_body_numbers(typed.where(F.col("source") == "bus")).fillna(BUS_DEFAULTS))
+        bus = typed.where(F.col("source") == "bus")
+        if "no_body_var" in bus.columns:
+            bus = add_body_numbers(bus)
+        parts.append(defaults(bus, BUS_DEFAULTS))
     if "shelter" in sources:
-        shelter = typed.where(F.col("source") == "shelter")
-        parts.append(shelter.fillna({k: v for k, v in SHELTER_DEFAULTS.items() if k in shelter.columns}))
+        parts.append(defaults(typed.where(F.col("source") == "shelter"), SHELTER_DEFAULTS))
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
     both = both.withColumn("tanggal", tap_date("waktu_transaksi"))
     return both.where(F.col("status_var") == SUCCESS)
 
 
+# Columns each stream keeps per uuid in its keep-first state: only what the
+# job reads, since the state holds one first copy per distinct uuid.
+CLEAN_PAYLOAD = ["waktu_transaksi", "card_number_var", "card_type_var", "fare_int", "gate_in_boo", "status_var"]
+ROUTE_PAYLOAD = CLEAN_PAYLOAD + ["no_body_var"]
+LATE_PAYLOAD = ["waktu_transaksi", "insert_on_dtm"]
+
+
 def _streams(spark: SparkSession, tables_dir: str, sources=("bus", "shelter"), files: int | None = None) -> list[DataFrame]:
     return [tap_stream(spark, tables_dir, s, files) for s in sources]
 
@@ -94,7 +106,7 @@ def stream_clean_taps(spark: SparkSession, tables_dir: str, files_per_batch: int
     def on_new(first: DataFrame, batch_id: int) -> None:
         write_batch(clean_first_copies(first).select(*cols), out, batch_id)
 
-    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), ALL_TAP_COLUMNS, work, on_new)
+    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), CLEAN_PAYLOAD, work, on_new)
     return spark.read.parquet(out).select(*cols)
 
 
@@ -107,7 +119,7 @@ def stream_daily_card_type_report(spark: SparkSession, tables_dir: str, files_pe
     def on_new(first: DataFrame, batch_id: int) -> None:
         merge_counts(spark, table, card_type_report(clean_first_copies(first)), keys, batch_id)
 
-    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), ALL_TAP_COLUMNS, work, on_new)
+    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), CLEAN_PAYLOAD, work, on_new)
     return read_latest(spark, table).select(*keys, "jumlah_pelanggan", "total_amount")
 
 
@@ -125,7 +137,7 @@ def stream_route_report_upsert(spark: SparkSession, tables_dir: str, files_per_b
         )
         merge_counts(spark, table, route_report(matched), keys, batch_id)
 
-    run_first_arrivals(spark, _streams(spark, tables_dir, ("bus",), files_per_batch), ALL_TAP_COLUMNS, work, on_new)
+    run_first_arrivals(spark, _streams(spark, tables_dir, ("bus",), files_per_batch), ROUTE_PAYLOAD, work, on_new)
     return read_latest(spark, table).select(*keys, "jumlah_pelanggan", "total_amount")
 
 
@@ -141,7 +153,7 @@ def stream_late_tap_alerts(spark: SparkSession, tables_dir: str, files_per_batch
         )
         write_batch(late, out, batch_id)
 
-    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), ["waktu_transaksi", "insert_on_dtm"], work, on_new)
+    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), LATE_PAYLOAD, work, on_new)
     return spark.read.parquet(out).select("source", "uuid", "waktu_transaksi", "insert_on_dtm", "delay_hours")
 
 
@@ -310,5 +322,5 @@ def stream_card_sessions(
             .partitionBy("session_day").parquet(table)
         )
 
-    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), ALL_TAP_COLUMNS, work, on_new)
+    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), CLEAN_PAYLOAD, work, on_new)
     return spark.read.parquet(table).select("card_number_var", "session_start", "session_end", "taps", "sources")
