@@ -59,3 +59,19 @@ def test_heavy_hitters_against_exact_counts(spark, sf001):
     got = {r.card_number_var: r.taps_estimate for r in ridership.heavy_hitter_cards(spark, sf001).collect()}
     assert {c for c, k in counts.items() if k > 0.001 * n} <= set(got)
     assert all(counts[c] > 0.0005 * n and abs(k - counts[c]) <= 0.0005 * n for c, k in got.items())
+
+
+def test_approx_quantiles_within_rank_tolerance(spark, sf001):
+    from faretap.plans import trips
+
+    minutes = trips.card_trip_chains(spark, sf001).select("origin", "minutes").toPandas()
+    got = trips.approx_trip_duration_quantiles(spark, sf001).toPandas().set_index("origin")
+    for origin, values in minutes.groupby("origin")["minutes"]:
+        ordered = sorted(values)
+        n = len(ordered)
+        tol = max(1, int(0.01 * n))
+        assert got.loc[origin, "trips"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target = -(-n * q // 1)
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == got.loc[origin, col]]
+            assert any(abs(r - target) <= tol for r in ranks)
