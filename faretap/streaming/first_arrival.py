@@ -1,7 +1,10 @@
 """Keep-first deduplication on a stream, exactly once.
 
 Taps arrive as files.  A tap's arrival is its micro-batch, then its place in
-table order (file name, then row) within the batch.  A streaming aggregation
+table order (file name, then row) within the batch.  The file source picks
+files by modification time, so files should land in name order; files that
+land in the same instant are best read in one micro-batch (no
+``maxFilesPerTrigger``), where name order decides.  A streaming aggregation
 keeps, per uuid, the first copy by arrival, ``min(struct(batch time, _pos,
 ...))``, and the batch time it was last seen, in the state store on the JVM
 side (RocksDB when configured), so the state is one row per distinct uuid

@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, tables_dir)``, runs its stream over everything that
 has arrived (``availableNow``; ``files_per_batch`` caps the files of one
-micro-batch) with a checkpoint below a fresh work folder,
+micro-batch; ``work`` names the folder of an earlier run to resume) with a checkpoint below a fresh work folder,
 and returns what the stream wrote.  Started again on the same checkpoint, a
 job resumes where it stopped; a long-running deployment uses the same
 functions with a processing-time trigger.
@@ -97,9 +97,9 @@ def merge_counts(spark: SparkSession, table: str, delta: DataFrame, keys: list[s
     merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
 
-def stream_clean_taps(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_clean_taps(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """Clean taps of both sources, written per micro-batch as they are found."""
-    work = work_dir(spark, "stream-clean")
+    work = work or work_dir(spark, "stream-clean")
     out = f"{work}/clean"
     cols = ["source", "uuid", "waktu_transaksi", "card_number_var", "card_type_var", "fare_int", "gate_in_boo", "tanggal"]
 
@@ -110,9 +110,9 @@ def stream_clean_taps(spark: SparkSession, tables_dir: str, files_per_batch: int
     return spark.read.parquet(out).select(*cols)
 
 
-def stream_daily_card_type_report(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_daily_card_type_report(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """The card-type report, upserted by key as taps arrive."""
-    work = work_dir(spark, "stream-card-type")
+    work = work or work_dir(spark, "stream-card-type")
     table = f"{work}/by_card_type"
     keys = ["tanggal", "card_type", "gate_in_boo"]
 
@@ -123,9 +123,9 @@ def stream_daily_card_type_report(spark: SparkSession, tables_dir: str, files_pe
     return read_latest(spark, table).select(*keys, "jumlah_pelanggan", "total_amount")
 
 
-def stream_route_report_upsert(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_route_report_upsert(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """The route report, merged by key as bus taps arrive; lookups read whole."""
-    work = work_dir(spark, "stream-route")
+    work = work or work_dir(spark, "stream-route")
     table = f"{work}/by_route"
     keys = ["tanggal", "route_code", "route_name", "gate_in_boo"]
 
@@ -141,9 +141,9 @@ def stream_route_report_upsert(spark: SparkSession, tables_dir: str, files_per_b
     return read_latest(spark, table).select(*keys, "jumlah_pelanggan", "total_amount")
 
 
-def stream_late_tap_alerts(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_late_tap_alerts(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """First arrivals that reached the back office more than a day late."""
-    work = work_dir(spark, "stream-late")
+    work = work or work_dir(spark, "stream-late")
     out = f"{work}/alerts"
 
     def on_new(first: DataFrame, batch_id: int) -> None:
@@ -165,13 +165,13 @@ def quarantine_reason():
     )
 
 
-def stream_quarantine_bad_taps(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_quarantine_bad_taps(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, work: str | None = None) -> DataFrame:
     """Split arriving raw rows into usable rows and a quarantine with a reason.
 
     Stateless: each micro-batch writes its two outputs to folders named after
     the batch, so a replayed batch replaces exactly its own rows.
     """
-    work = work_dir(spark, "stream-quarantine")
+    work = work or work_dir(spark, "stream-quarantine")
     usable, quarantine = f"{work}/usable", f"{work}/quarantine"
     streams = _streams(spark, tables_dir, files=files_per_batch)
     stream = streams[0].unionByName(streams[1], allowMissingColumns=True).withColumn("reason", quarantine_reason())
@@ -204,6 +204,7 @@ def stream_hourly_ridership(
     watermark: str = "1 day",
     window: str = "1 hour",
     files_per_batch: int | None = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Hourly taps per source and direction in event-time windows.
 
@@ -211,7 +212,7 @@ def stream_hourly_ridership(
     ``watermark``) passes its end; taps arriving later than that are not
     counted.  Successful rows only; the window state is dropped when emitted.
     """
-    work = work_dir(spark, "stream-hourly")
+    work = work or work_dir(spark, "stream-hourly")
     out = f"{work}/hourly"
     streams = _streams(spark, tables_dir, files=files_per_batch)
     stream = streams[0].unionByName(streams[1], allowMissingColumns=True)
@@ -240,7 +241,11 @@ def stream_hourly_ridership(
 
 
 def stream_card_sessions(
-    spark: SparkSession, tables_dir: str, gap_us: int = SESSION_GAP_US, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    gap_us: int = SESSION_GAP_US,
+    files_per_batch: int | None = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Card sessions kept up to date as taps stream in, late taps included.
 
@@ -251,7 +256,7 @@ def stream_card_sessions(
     batch rewrites only the days whose sessions changed (dynamic partition
     overwrite), so the cost of a batch follows its taps, not the history.
     """
-    work = work_dir(spark, "stream-sessions")
+    work = work or work_dir(spark, "stream-sessions")
     taps_dir, table = f"{work}/taps", f"{work}/sessions"
     tap_cols = ["card_number_var", "t_us", "waktu_transaksi", "source", "uuid"]
     day_of = lambda us: F.to_date(F.timestamp_micros(us).cast("timestamp_ntz"))

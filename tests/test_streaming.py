@@ -72,3 +72,34 @@ def test_stream_quarantine_counts(spark, odd):
         for r in raw
     )
     assert got.count() == bad
+
+
+def test_streams_resume_without_losing_or_repeating(spark, split_tables):
+    """Half the files arrive, the stream stops, the rest arrive, and the stream
+    restarts from its checkpoint."""
+    arriving = tempfile.mkdtemp(prefix="faretap-arriving-")
+    for name in ("bus_assignments", "routes", "shelter_corridors"):
+        shutil.copy(os.path.join(split_tables, f"{name}.parquet"), os.path.join(arriving, f"{name}.parquet"))
+    parts = {}
+    for name in ("bus_taps", "shelter_taps"):
+        os.makedirs(os.path.join(arriving, f"{name}.parquet"))
+        parts[name] = sorted(os.listdir(os.path.join(split_tables, f"{name}.parquet")))
+
+    def arrive(files):
+        # One file of each table at a time, so that arrival follows file names.
+        for i in range(files.start, files.stop):
+            for name, names in parts.items():
+                f = names[i]
+                shutil.copy(os.path.join(split_tables, f"{name}.parquet", f), os.path.join(arriving, f"{name}.parquet", f))
+            time.sleep(1.1)
+
+    work_clean, work_report = tempfile.mkdtemp(), tempfile.mkdtemp()
+    arrive(slice(0, 2))
+    jobs.stream_clean_taps(spark, arriving, files_per_batch=1, work=work_clean)
+    jobs.stream_daily_card_type_report(spark, arriving, files_per_batch=1, work=work_report)
+    arrive(slice(2, 4))
+    got = jobs.stream_clean_taps(spark, arriving, files_per_batch=1, work=work_clean)
+    want = cleaned(spark, arriving).pooled(got.columns[1:], source=True).select(*got.columns)
+    assert _same(got, want)
+    report = jobs.stream_daily_card_type_report(spark, arriving, files_per_batch=1, work=work_report)
+    assert _same(report, reports.report_by_card_type(spark, arriving))
