@@ -9,7 +9,7 @@ BODY_CASES = [
     ("LGS_251A", "LGS-251"),
     ("KLG4590", "KLG-4590"),
     ("BRT53_A", "BRT-053"),
-    (" mayasari 7 ", "MAY-007"),
+    (" marigold 7 ", "MAR-007"),
     ("b7", "B-007"),
     ("15brt", "BRT-015"),
     ("AB-CD 1-2", "AB-001"),

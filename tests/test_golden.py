@@ -14,24 +14,24 @@ from tests.helpers import raw_taps
 D1, D2 = dt.date(2025, 7, 1), dt.date(2025, 7, 2)
 
 BUS = [
-    dict(pos=1, uuid="b1", waktu_transaksi="2025-07-01 06:00:00", no_body_var="BRT 15", card_number_var="1001", card_type_var="JakCard", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=2, uuid="b1", waktu_transaksi="2025-07-01 06:01:00", no_body_var="BRT 15", card_number_var="1001", card_type_var="JakCard", fare_int=9999, gate_in_boo="True", status_var="S"),
-    dict(pos=3, uuid="b2", waktu_transaksi="2025-07-01 07:00:00", no_body_var="BRT 15", card_number_var="1002", card_type_var="JakCard", fare_int=3500, gate_in_boo="True", status_var="F"),
-    dict(pos=4, uuid="b2", waktu_transaksi="2025-07-01 07:01:00", no_body_var="BRT 15", card_number_var="1002", card_type_var="JakCard", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=5, uuid="b3", waktu_transaksi="2025-07-01 23:59:59", no_body_var="brt_015A", card_number_var="1001", card_type_var="JakCard", fare_int=3500, gate_in_boo="", status_var="S"),
+    dict(pos=1, uuid="b1", waktu_transaksi="2025-07-01 06:00:00", no_body_var="BRT 15", card_number_var="1001", card_type_var="CityCard", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=2, uuid="b1", waktu_transaksi="2025-07-01 06:01:00", no_body_var="BRT 15", card_number_var="1001", card_type_var="CityCard", fare_int=9999, gate_in_boo="True", status_var="S"),
+    dict(pos=3, uuid="b2", waktu_transaksi="2025-07-01 07:00:00", no_body_var="BRT 15", card_number_var="1002", card_type_var="CityCard", fare_int=3500, gate_in_boo="True", status_var="F"),
+    dict(pos=4, uuid="b2", waktu_transaksi="2025-07-01 07:01:00", no_body_var="BRT 15", card_number_var="1002", card_type_var="CityCard", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=5, uuid="b3", waktu_transaksi="2025-07-01 23:59:59", no_body_var="brt_015A", card_number_var="1001", card_type_var="CityCard", fare_int=3500, gate_in_boo="", status_var="S"),
     dict(pos=6, uuid="b4", waktu_transaksi="2025-07-02 00:00:00", no_body_var="KLG4590", card_number_var=None, card_type_var=None, fare_int=2000, gate_in_boo="False", status_var="S"),
-    dict(pos=7, uuid="b5", waktu_transaksi="2025-07-02 08:00:00", no_body_var="KLG4591", card_number_var="1003", card_type_var="BankDKI", fare_int=None, gate_in_boo="True", status_var="S"),
-    dict(pos=8, uuid="b6", waktu_transaksi=None, no_body_var="BRT 15", card_number_var="1004", card_type_var="JakCard", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=9, uuid=None, waktu_transaksi="2025-07-02 09:00:00", no_body_var=None, card_number_var="1005", card_type_var="BankDKI", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=10, uuid=None, waktu_transaksi="2025-07-02 09:05:00", no_body_var="BRT 15", card_number_var="1006", card_type_var="BankDKI", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=11, uuid="b7", waktu_transaksi="2025-07-01 10:00:00", no_body_var="LGS_251A", card_number_var="1007", card_type_var="BankDKI", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=12, uuid="b8", waktu_transaksi="2025-07-01 11:00:00", no_body_var="BRT 15", card_number_var="1008", card_type_var="JakCard", fare_int=3500, gate_in_boo="True", status_var="s"),
+    dict(pos=7, uuid="b5", waktu_transaksi="2025-07-02 08:00:00", no_body_var="KLG4591", card_number_var="1003", card_type_var="BankTap", fare_int=None, gate_in_boo="True", status_var="S"),
+    dict(pos=8, uuid="b6", waktu_transaksi=None, no_body_var="BRT 15", card_number_var="1004", card_type_var="CityCard", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=9, uuid=None, waktu_transaksi="2025-07-02 09:00:00", no_body_var=None, card_number_var="1005", card_type_var="BankTap", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=10, uuid=None, waktu_transaksi="2025-07-02 09:05:00", no_body_var="BRT 15", card_number_var="1006", card_type_var="BankTap", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=11, uuid="b7", waktu_transaksi="2025-07-01 10:00:00", no_body_var="LGS_251A", card_number_var="1007", card_type_var="BankTap", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=12, uuid="b8", waktu_transaksi="2025-07-01 11:00:00", no_body_var="BRT 15", card_number_var="1008", card_type_var="CityCard", fare_int=3500, gate_in_boo="True", status_var="s"),
 ]
 SHELTER = [
-    dict(pos=1, uuid="b1", waktu_transaksi="2025-07-01 06:30:00", shelter_name_var="North", card_number_var="2001", card_type_var="JakCard", fare_int=3500, gate_in_boo="True", status_var="S"),
-    dict(pos=2, uuid="h1", waktu_transaksi="2025-07-01 07:30:00", shelter_name_var=None, card_number_var="2001", card_type_var="JakCard", fare_int=0, gate_in_boo="False", status_var="S"),
-    dict(pos=3, uuid="h1", waktu_transaksi="2025-07-01 07:31:00", shelter_name_var="South", card_number_var="2001", card_type_var="JakCard", fare_int=3500, gate_in_boo="False", status_var="S"),
-    dict(pos=4, uuid="h2", waktu_transaksi="2025-07-02 08:00:00", shelter_name_var="South", card_number_var="2002", card_type_var="BankDKI", fare_int=3500, gate_in_boo="True", status_var=None),
+    dict(pos=1, uuid="b1", waktu_transaksi="2025-07-01 06:30:00", shelter_name_var="North", card_number_var="2001", card_type_var="CityCard", fare_int=3500, gate_in_boo="True", status_var="S"),
+    dict(pos=2, uuid="h1", waktu_transaksi="2025-07-01 07:30:00", shelter_name_var=None, card_number_var="2001", card_type_var="CityCard", fare_int=0, gate_in_boo="False", status_var="S"),
+    dict(pos=3, uuid="h1", waktu_transaksi="2025-07-01 07:31:00", shelter_name_var="South", card_number_var="2001", card_type_var="CityCard", fare_int=3500, gate_in_boo="False", status_var="S"),
+    dict(pos=4, uuid="h2", waktu_transaksi="2025-07-02 08:00:00", shelter_name_var="South", card_number_var="2002", card_type_var="BankTap", fare_int=3500, gate_in_boo="True", status_var=None),
 ]
 ASSIGNMENTS = [("7/1/2025", "BRT15-B", "B21"), ("7/1/2025", "LGS251", "Z99"), ("7/2/2025", "KLG4590_A", "C12"), ("7/2/2025", "KLG4590-", "D11"), ("7/2/2025", None, "1")]
 ROUTES = [("1", "Trunk"), ("B21", "Feeder B"), ("C12", "Feeder C"), ("D11", "Feeder D")]
@@ -55,10 +55,10 @@ def _sorted(df, keys):
 def test_card_type_report(spark):
     _, r = _reports(spark)
     assert _sorted(r["by_card_type"], ["tanggal", "card_type", "gate_in_boo"]) == [
-        (D1, "BankDKI", True, 1, 3500),
-        (D1, "JakCard", False, 1, 0),
-        (D1, "JakCard", True, 3, 10500),
-        (D2, "BankDKI", True, 2, 3500),
+        (D1, "BankTap", True, 1, 3500),
+        (D1, "CityCard", False, 1, 0),
+        (D1, "CityCard", True, 3, 10500),
+        (D2, "BankTap", True, 2, 3500),
         (D2, "UNKNOWN", False, 0, 2000),
     ]
 
