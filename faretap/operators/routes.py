@@ -64,3 +64,22 @@ def routed_taps(clean_bus: DataFrame, assignments: DataFrame, routes: DataFrame)
         & F.col("tanggal").isNotNull()
         & F.col("route_name").isNotNull()
     )
+
+
+def routed_counts(clean_bus: DataFrame, assignments: DataFrame, routes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Bus taps summed per day, body number and ``keys``, then matched to routes.
+
+    Every route-level figure is a sum over matched taps, and all taps of one
+    bus and day match the same assignment rows, so summing first and joining
+    the sums gives the same figures while the lookup joins see one row per
+    bus, day and key instead of one per tap.  A sum row matching two
+    assignments counts twice, as its taps would.  Measures: ``taps`` (rows),
+    ``n`` (taps with a card number) and ``amount`` (fares).
+    """
+    grain = ["tanggal", "no_body_var"] + [k for k in (keys or []) if k not in ("tanggal", "no_body_var")]
+    sums = clean_bus.groupBy(*grain).agg(
+        F.count(F.lit(1)).alias("taps"),
+        F.count("card_number_var").alias("n"),
+        F.sum("fare_int").alias("amount"),
+    )
+    return attach_routes(sums, assignments, routes)

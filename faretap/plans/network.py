@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretap.functions.times import week_start
-from faretap.operators.routes import attach_routes
+from faretap.operators.routes import attach_routes, routed_counts
 from faretap.plans.common import CLEAN_TAPS_SQL, cleaned
-from faretap.plans.reports import REPORT_INPUT, card_type_report, fare_report, measures, route_report
+from faretap.plans.reports import REPORT_INPUT, card_type_report, fare_report, measures, route_report_from_cube, tap_cube
 
 
 def _strip_fold(col: str):
@@ -83,38 +83,50 @@ def fleet_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_fleet_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and route: buses that served it and taps per bus."""
     c = cleaned(spark, tables_dir)
-    m = attach_routes(c.bus, c.assignments, c.routes).where(
+    m = routed_counts(c.bus, c.assignments, c.routes).where(
         F.col("route_code").isNotNull() & F.col("tanggal").isNotNull() & F.col("no_body_var").isNotNull()
     )
-    per_bus = m.groupBy("tanggal", "route_code", "no_body_var").agg(F.count(F.lit(1)).alias("n"))
-    out = per_bus.groupBy("tanggal", "route_code").agg(F.count(F.lit(1)).alias("buses"), F.sum("n").alias("taps"))
+    out = m.groupBy("tanggal", "route_code").agg(
+        F.count_distinct("no_body_var").alias("buses"), F.sum("taps").cast("bigint").alias("taps")
+    )
     return out.withColumn("taps_per_bus", F.col("taps") / F.col("buses"))
 
 
 def card_type_mix_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each card type in the matched bus taps of each route."""
     c = cleaned(spark, tables_dir)
-    m = attach_routes(c.bus, c.assignments, c.routes).where(F.col("route_code").isNotNull())
-    counts = m.groupBy("route_code", F.col("card_type_var").alias("card_type")).agg(F.count(F.lit(1)).alias("taps"))
+    m = routed_counts(c.bus, c.assignments, c.routes, ["card_type_var"]).where(F.col("route_code").isNotNull())
+    counts = m.groupBy("route_code", F.col("card_type_var").alias("card_type")).agg(
+        F.sum("taps").cast("bigint").alias("taps")
+    )
     total = F.sum("taps").over(Window.partitionBy("route_code"))
     return counts.withColumn("share", F.col("taps") / total)
 
 
+def _routed_counts(c, keys: list[str] | None = None) -> DataFrame:
+    """Sums behind the route report: matched, with day and route name."""
+    m = routed_counts(c.bus, c.assignments, c.routes, keys)
+    return m.where(F.col("route_code").isNotNull() & F.col("tanggal").isNotNull() & F.col("route_name").isNotNull())
+
+
 def peak_hour_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route and day, the hour with the most routed taps; earliest on ties."""
-    routed = cleaned(spark, tables_dir).routed()
-    hourly = routed.groupBy("tanggal", "route_code", F.hour("waktu_transaksi").alias("h")).agg(
-        F.count(F.lit(1)).alias("n")
-    ).where(F.col("h").isNotNull())
+    c = cleaned(spark, tables_dir)
+    bus = c.bus.withColumn("h", F.hour("waktu_transaksi"))
+    m = routed_counts(bus, c.assignments, c.routes, ["h"]).where(
+        F.col("route_code").isNotNull() & F.col("tanggal").isNotNull() & F.col("route_name").isNotNull()
+    )
+    hourly = m.where(F.col("h").isNotNull()).groupBy("tanggal", "route_code", "h").agg(F.sum("taps").alias("n"))
     best = hourly.groupBy("tanggal", "route_code").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("h"))).alias("b"))
     return best.select(
-        "tanggal", "route_code", F.col("b.h").cast("int").alias("peak_hour"), (-F.col("b.k")).alias("peak_taps")
+        "tanggal", "route_code", F.col("b.h").cast("int").alias("peak_hour"), (-F.col("b.k")).cast("bigint").alias("peak_taps")
     )
 
 
 def top_routes_by_revenue(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` routes with the most revenue each day, ties included."""
-    report = route_report(cleaned(spark, tables_dir).routed())
+    c = cleaned(spark, tables_dir)
+    report = route_report_from_cube(tap_cube(c.bus, ["no_body_var"]), c.assignments, c.routes)
     per_route = report.groupBy("tanggal", "route_code").agg(F.sum("total_amount").alias("total_amount"))
     w = Window.partitionBy("tanggal").orderBy(F.col("total_amount").desc())
     ranked = per_route.withColumn("rank", F.rank().over(w).cast("int"))
@@ -133,9 +145,9 @@ def top_shelters_by_entries(spark: SparkSession, tables_dir: str, k: int = 10) -
 
 def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly routed taps per route with change against the week before."""
-    routed = cleaned(spark, tables_dir).routed()
-    weekly = routed.groupBy(week_start("tanggal").alias("week_start"), "route_code").agg(
-        F.count(F.lit(1)).alias("taps")
+    m = _routed_counts(cleaned(spark, tables_dir))
+    weekly = m.groupBy(week_start("tanggal").alias("week_start"), "route_code").agg(
+        F.sum("taps").cast("bigint").alias("taps")
     )
     prev = weekly.select(
         F.date_add("week_start", 7).alias("_next"), F.col("route_code").alias("_rc"), F.col("taps").alias("prev_taps")
@@ -161,7 +173,7 @@ def daily_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
     ct = totals(card_type_report(taps), "card_type")
     fr = totals(fare_report(taps), "fare")
-    rt = totals(route_report(c.routed()), "route")
+    rt = totals(route_report_from_cube(tap_cube(c.bus, ["no_body_var"]), c.assignments, c.routes), "route")
     out = ct.join(fr, ["tanggal", "gate_in_boo"], "left").join(rt, ["tanggal", "gate_in_boo"], "left")
     return out.select(
         "tanggal", "gate_in_boo", "card_type_taps", "fare_taps",
