@@ -164,12 +164,16 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clean tap: robust z-scores of fare, balance change and hour against
     the card's own taps, and of fare against the tap's route (bus) or shelter;
     ``score`` is the largest absolute z."""
+    from faretap.plans.network import bus_day_routes
+
     c = cleaned(spark, tables_dir)
-    bus = attach_routes(c.bus, c.assignments, c.routes).withColumn(
-        "route_key", F.coalesce(F.col("route_code"), F.lit("unrouted"))
-    )
-    bus = bus.withColumn("_rn", F.row_number().over(Window.partitionBy("uuid", "tanggal", "no_body_var").orderBy("route_key")))
-    bus = bus.where(F.col("_rn") == 1).select(
+    keys = bus_day_routes(c)
+    bus = c.bus.join(
+        keys,
+        F.col("tanggal").eqNullSafe(F.col("tanggal_realisasi")) & F.col("no_body_var").eqNullSafe(F.col("bus_body_no")),
+        "left",
+    ).withColumn("route_key", F.coalesce(F.array_min("_codes"), F.lit("unrouted")))
+    bus = bus.select(
         F.lit("bus").alias("source"), "uuid", "card_number_var", "route_key", "fare_int",
         "balance_before_int", "balance_after_int", "waktu_transaksi",
     )

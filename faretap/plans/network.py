@@ -33,7 +33,7 @@ def match_bus_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _bus_day_routes(c) -> DataFrame:
+def bus_day_routes(c) -> DataFrame:
     """Per assignment day and body number: whether any row reached a route,
     and the distinct route codes reached."""
     a = c.assignments.select("tanggal_realisasi", "bus_body_no", "rute_realisasi")
@@ -49,7 +49,7 @@ def unmatched_bus_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bus taps that reach no route, with the reason."""
     c = cleaned(spark, tables_dir)
     taps = c.bus.where(F.col("tanggal").isNotNull()).select("uuid", "tanggal", "no_body_var")
-    keys = _bus_day_routes(c)
+    keys = bus_day_routes(c)
     joined = taps.join(
         keys,
         F.col("tanggal").eqNullSafe(F.col("tanggal_realisasi")) & F.col("no_body_var").eqNullSafe(F.col("bus_body_no")),
@@ -68,7 +68,7 @@ def fleet_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("waktu_transaksi").alias("first_tap"),
         F.max("waktu_transaksi").alias("last_tap"),
     )
-    keys = _bus_day_routes(c)
+    keys = bus_day_routes(c)
     joined = per_bus.join(
         keys,
         (F.col("tanggal") == F.col("tanggal_realisasi")) & (F.col("no_body_var") == F.col("bus_body_no")),
