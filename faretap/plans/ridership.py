@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faretap.functions import tap_date
 from faretap.functions.times import week_start
 from faretap.plans.common import CLEAN_TAPS_SQL, cleaned
-from faretap.plans.reports import card_type_report, measures
+from faretap.plans.reports import measures
 
 POOLED = [
     "uuid",
@@ -172,10 +172,6 @@ def card_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def card_type_report_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_type_report(_pooled(spark, tables_dir))
-
-
 # Reference SQL (DuckDB).
 DAILY_UNIQUE_CARDS_SQL = (
     CLEAN_TAPS_SQL
