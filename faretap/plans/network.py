@@ -259,8 +259,8 @@ WEEK_OVER_WEEK_CHANGE_SQL = (
 )
 SHELTER_RIDERSHIP_BY_CORRIDOR_SQL = (
     CLEAN_TAPS_SQL
-    + ",\nc AS (SELECT DISTINCT " + _FOLD.format(c="shelter_name_var") + " AS k, corridor_code, corridor_name "
-    "FROM shelter_corridors) SELECT s.tanggal, c.corridor_code, c.corridor_name, s.gate_in_boo, "
+    + ",\nc AS (SELECT " + _FOLD.format(c="shelter_name_var") + " AS k, corridor_code, corridor_name "
+    "FROM (SELECT DISTINCT * FROM shelter_corridors)) SELECT s.tanggal, c.corridor_code, c.corridor_name, s.gate_in_boo, "
     "count(s.card_number_var) AS jumlah_pelanggan, CAST(sum(s.fare_int) AS BIGINT) AS total_amount "
     "FROM shelter_clean s JOIN c ON " + _FOLD.format(c="s.shelter_name_var") + " = c.k WHERE s.tanggal IS NOT NULL "
     "GROUP BY ALL"
