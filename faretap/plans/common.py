@@ -38,7 +38,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> Cleaned:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL of the cleaning, for DuckDB over views of the same tables.
+# The cleaning stated in SQL, for DuckDB over views of the same tables.
 # Jobs that state their result in SQL build on these common table expressions.
 # ---------------------------------------------------------------------------
 

@@ -206,7 +206,7 @@ def unknown_shelter_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.join(known, "_key", "left_anti").select("shelter_name_var", "taps")
 
 
-# Reference SQL (DuckDB).
+# Expected results stated in SQL (DuckDB).
 _FOLD = "lower(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
 MATCH_BUS_ROUTES_SQL = (
     CLEAN_TAPS_SQL

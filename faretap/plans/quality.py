@@ -315,7 +315,7 @@ def load_assignments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_assignments(read_assignments_raw(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# Expected results stated in SQL (DuckDB).
 DUPLICATE_COUNT_SQL = (
     "SELECT 'bus' AS source, count(*) AS loaded, count(*) - count(DISTINCT struct_pack(u := uuid)) AS duplicates "
     "FROM bus_taps UNION ALL SELECT 'shelter', count(*), count(*) - count(DISTINCT struct_pack(u := uuid)) "

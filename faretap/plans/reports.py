@@ -156,7 +156,7 @@ def build_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_reports(reports_of(cleaned(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB) of the three reports, over views named as the tables.
+# The three reports stated in SQL (DuckDB), over views named as the tables.
 CARD_TYPE_REPORT_SQL = (
     CLEAN_TAPS_SQL
     + "\nSELECT tanggal, card_type_var AS card_type, gate_in_boo, "

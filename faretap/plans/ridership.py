@@ -172,7 +172,7 @@ def card_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected results stated in SQL (DuckDB).
 DAILY_UNIQUE_CARDS_SQL = (
     CLEAN_TAPS_SQL
     + "\nSELECT tanggal, card_type_var AS card_type, count(DISTINCT card_number_var) AS cards, count(*) AS taps "

@@ -132,7 +132,7 @@ def card_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions_of(taps)
 
 
-# Reference SQL (DuckDB).
+# Expected results stated in SQL (DuckDB).
 _TRIPS_SQL = (
     CLEAN_TAPS_SQL
     + ",\nst AS (SELECT *, lead(struct_pack(uuid := uuid, t := waktu_transaksi, g := gate_in_boo, "
