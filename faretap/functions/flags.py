@@ -4,7 +4,7 @@ Raw flags arrive as text in many notations (``True``, ``false``, ``FALSE``,
 ``1``, ``0.0``, blank, null).  A flag reads false only when it says false:
 the word ``false`` in any case, or a number equal to zero.  Everything else,
 including null, blank and unknown words, reads true.  This is the truthiness
-rule the daily reports have always used, where a missing direction counts as
+rule of the daily reports, where a missing direction counts as
 an entry.
 """
 
