@@ -118,12 +118,14 @@ def sessions(
     ``gap_us`` after the previous row; rows at equal times stay together.
     """
     b = "_bucket"
-    rows = df.withColumn(b, _bucket(t_us, gap_us))
-    in_bucket = Window.partitionBy(*key, b).orderBy(t_us)
-    rows = rows.withColumn("_prev", F.lag(t_us).over(in_bucket))
-    lasts = rows.groupBy(*[F.col(k).alias(f"_l_{k}") for k in key], (F.col(b) + 1).alias("_l_b")).agg(
+    base = df.withColumn(b, _bucket(t_us, gap_us))
+    # The last time of each bucket comes straight from the input rows, so it
+    # does not wait for the window below.
+    lasts = base.groupBy(*[F.col(k).alias(f"_l_{k}") for k in key], (F.col(b) + 1).alias("_l_b")).agg(
         F.max(t_us).alias("_last")
     )
+    in_bucket = Window.partitionBy(*key, b).orderBy(t_us)
+    rows = base.withColumn("_prev", F.lag(t_us).over(in_bucket))
     cond = [F.col(k) == F.col(f"_l_{k}") for k in key] + [F.col(b) == F.col("_l_b")]
     rows = rows.join(lasts, cond, "left").drop("_l_b", *[f"_l_{k}" for k in key])
     prev = F.coalesce(F.col("_prev"), F.col("_last"))
