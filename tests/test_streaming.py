@@ -103,3 +103,21 @@ def test_streams_resume_without_losing_or_repeating(spark, split_tables):
     assert _same(got, want)
     report = jobs.stream_daily_card_type_report(spark, arriving, files_per_batch=1, work=work_report)
     assert _same(report, reports.report_by_card_type(spark, arriving))
+
+
+def test_stream_late_alerts_equal_first_copies_over_a_day_late(spark, split_tables):
+    from faretap.functions.times import hours_between
+    from faretap.operators.dedup import keep_first
+    from faretap.sources.tables import read_taps
+
+    got = jobs.stream_late_tap_alerts(spark, split_tables, files_per_batch=1)
+    frames = []
+    for source in ("bus", "shelter"):
+        first = keep_first(read_taps(spark, split_tables, source))
+        delay = hours_between("waktu_transaksi", "insert_on_dtm")
+        frames.append(
+            first.where(delay > 24).select(
+                F.lit(source).alias("source"), "uuid", "waktu_transaksi", "insert_on_dtm", delay.alias("delay_hours")
+            )
+        )
+    assert _same(got, frames[0].unionByName(frames[1]))
