@@ -57,6 +57,6 @@ def pagerank(
             delta = ranks.join(prev.select("node", F.col("rank").alias("_old")), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("_old")))
             ).first()[0]
-            if delta is not None and delta < tol:
-                break
-    return ranks.select("node", "rank")
+            if delta is None or delta < tol:
+                return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change after {max_iter} steps")

@@ -47,9 +47,7 @@ def attach_routes(clean_bus: DataFrame, assignments: DataFrame, routes: DataFram
         "left",
     )
     r = routes.select("route_code", "route_name")
-    return with_assignment.join(
-        r, F.col("rute_realisasi").eqNullSafe(F.col("route_code")), "left"
-    )
+    return with_assignment.join(r, F.col("rute_realisasi") == F.col("route_code"), "left")
 
 
 def routed_taps(clean_bus: DataFrame, assignments: DataFrame, routes: DataFrame) -> DataFrame:

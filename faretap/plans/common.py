@@ -119,7 +119,7 @@ CLEAN_TAPS_SQL = (
     + "matched AS (SELECT b.*, a.rute_realisasi, r.route_code, r.route_name FROM bus_clean b "
     + "LEFT JOIN assignments a ON b.tanggal IS NOT DISTINCT FROM a.tanggal_realisasi "
     + "AND b.no_body_var IS NOT DISTINCT FROM a.bus_body_no "
-    + "LEFT JOIN routes r ON a.rute_realisasi IS NOT DISTINCT FROM r.route_code),\n"
+    + "LEFT JOIN routes r ON a.rute_realisasi = r.route_code),\n"
     + "routed AS (SELECT * FROM matched WHERE route_code IS NOT NULL AND tanggal IS NOT NULL "
     + "AND route_name IS NOT NULL)"
 )

@@ -77,13 +77,15 @@ NUMERIC_FEATURES = [
 ]
 
 
-def tap_failure_classifier(spark: SparkSession, tables_dir: str, score_days: int = 7) -> DataFrame:
-    """Train on taps before the last ``score_days`` days and score those days."""
+#: Last day of the taps that the failure classifier learns from.
+TRAINED_UNTIL = dt.date(2026, 3, 24)
+
+
+def tap_failure_classifier(spark: SparkSession, tables_dir: str, trained_until: dt.date = TRAINED_UNTIL) -> DataFrame:
+    """Train on taps up to ``trained_until`` and score those of later days."""
     data = tap_features(_labelled(spark, tables_dir))
-    last = data.agg(F.max("tanggal")).first()[0]
-    first_scored = last - dt.timedelta(days=score_days - 1)
-    train = data.where(F.col("tanggal") < F.lit(first_scored))
-    score = data.where(F.col("tanggal") >= F.lit(first_scored))
+    train = data.where(F.col("tanggal") <= F.lit(trained_until))
+    score = data.where(F.col("tanggal") > F.lit(trained_until))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="f_card_type", outputCol="f_card_idx", handleInvalid="keep"),

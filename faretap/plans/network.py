@@ -20,7 +20,7 @@ from faretap.plans.reports import REPORT_INPUT, card_type_report, fare_report, m
 
 def _strip_fold(col: str):
     """Shelter name key: surrounding white space removed, case folded."""
-    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.upper(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")))
 
 
 def match_bus_routes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faretap.functions import tap_date
 from faretap.functions.times import week_start
 from faretap.plans.common import CLEAN_TAPS_SQL, cleaned
-from faretap.plans.reports import measures
+from faretap.plans.reports import measures, report_by_card_type
 
 POOLED = [
     "uuid",
@@ -111,10 +111,10 @@ def rolling_7day_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ridership_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card-type report with subtotals per day and type, per day, and overall."""
-    taps = _pooled(spark, tables_dir).where(F.col("tanggal").isNotNull())
-    taps = taps.withColumnRenamed("card_type_var", "card_type")
-    out = taps.rollup("tanggal", "card_type", "gate_in_boo").agg(
-        *measures(),
+    report = report_by_card_type(spark, tables_dir)
+    out = report.rollup("tanggal", "card_type", "gate_in_boo").agg(
+        F.sum("jumlah_pelanggan").alias("jumlah_pelanggan"),
+        F.sum("total_amount").alias("total_amount"),
         (F.grouping("tanggal") + F.grouping("card_type") + F.grouping("gate_in_boo")).cast("int").alias("level"),
     )
     return out.select("tanggal", "card_type", "gate_in_boo", "level", "jumlah_pelanggan", "total_amount")

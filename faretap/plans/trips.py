@@ -195,7 +195,8 @@ def transfer_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     bus = c.bus.where(F.col("card_number_var").isNotNull() & F.col("waktu_transaksi").isNotNull())
     daily = bus.groupBy("tanggal").agg(F.count(F.lit(1)).alias("bus_taps"))
     transfers = bus_to_shelter_transfers(spark, tables_dir)
-    moved = transfers.join(bus.select(F.col("uuid").alias("bus_uuid"), "tanggal"), "bus_uuid").groupBy("tanggal").agg(
+    days = bus.select("uuid", "tanggal")
+    moved = transfers.join(days, F.col("bus_uuid").eqNullSafe(F.col("uuid"))).groupBy("tanggal").agg(
         F.count(F.lit(1)).alias("transfers")
     )
     out = daily.join(moved, "tanggal", "left").select(
@@ -207,9 +208,9 @@ def transfer_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRANSFER_RATE_BY_DAY_SQL = (
     BUS_TO_SHELTER_TRANSFERS_SQL.replace(
         "SELECT bus_uuid, shelter_uuid, card_number_var, shelter_name_var, minutes FROM p WHERE rn = 1",
-        ", x AS (SELECT bus_uuid FROM p WHERE rn = 1), d AS (SELECT tanggal, uuid FROM bus_clean WHERE "
+        ", x AS (SELECT bus_uuid, 1 AS hit FROM p WHERE rn = 1), d AS (SELECT tanggal, uuid FROM bus_clean WHERE "
         "card_number_var IS NOT NULL AND waktu_transaksi IS NOT NULL) SELECT d.tanggal, count(*) AS bus_taps, "
-        "count(x.bus_uuid) AS transfers, count(x.bus_uuid) / count(*) AS transfer_rate FROM d LEFT JOIN x "
-        "ON x.bus_uuid = d.uuid GROUP BY d.tanggal",
+        "count(x.hit) AS transfers, count(x.hit) / count(*) AS transfer_rate FROM d LEFT JOIN x "
+        "ON x.bus_uuid IS NOT DISTINCT FROM d.uuid GROUP BY d.tanggal",
     )
 )

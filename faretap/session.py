@@ -10,6 +10,7 @@ absent, as on a laptop or in tests, is a fresh local folder created and set.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,13 +54,15 @@ def build_session(master: str | None = None, app_name: str = "faretap", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a new local folder only if unset."""
+    """The shared checkpoint folder; on a local master, a new local folder if it is unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="faretap-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

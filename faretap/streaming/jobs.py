@@ -65,7 +65,7 @@ def _streams(spark: SparkSession, tables_dir: str, sources=("bus", "shelter"), f
 
 
 def _latest_version(spark: SparkSession, table: str, before: int) -> DataFrame | None:
-    """The newest version folder of ``table`` older than ``before``."""
+    """The newest completely written version folder of ``table`` older than ``before``."""
     if not folder_exists(spark, table):
         return None
     jvm = spark.sparkContext._jvm
@@ -74,7 +74,8 @@ def _latest_version(spark: SparkSession, table: str, before: int) -> DataFrame |
     versions = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("version=") and int(name.split("=", 1)[1]) < before:
+        finished = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if finished and name.startswith("version=") and int(name.split("=", 1)[1]) < before:
             versions.append(int(name.split("=", 1)[1]))
     if not versions:
         return None
@@ -276,7 +277,7 @@ def stream_card_sessions(
         if window["lo"] is None:
             return
         rebuilt_from = new.select(*tap_cols)
-        stale = None
+        stored = stale = None
         if folder_exists(spark, table):
             # Sessions that may touch the new taps start no later than the last
             # new tap plus a gap; those that end before the first new tap minus
@@ -314,12 +315,11 @@ def stream_card_sessions(
             days = days.unionByName(stale.select("session_day"))
         days = days.distinct()
         staged = f"{work}/staged/batch_id={batch_id}"
-        if stale is not None:
-            keep = (
-                spark.read.parquet(table)
-                .join(days, "session_day", "left_semi")
-                .join(stale, ["card_number_var", "start_us", "session_day"], "left_anti")
-            )
+        if stored is not None:
+            # A day is rewritten whole, so its untouched sessions go along.
+            keep = stored.join(days, "session_day", "left_semi")
+            if stale is not None:
+                keep = keep.join(stale, ["card_number_var", "start_us", "session_day"], "left_anti")
             rebuilt = keep.unionByName(rebuilt)
         rebuilt.write.mode("overwrite").parquet(staged)
         (

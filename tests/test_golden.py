@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from faretap.operators.cleaning import clean_bus, clean_shelter
-from faretap.operators.routes import load_assignments
+from faretap.operators.routes import attach_routes, load_assignments
 from faretap.plans.common import Cleaned
 from faretap.plans.reports import reports_of
 from tests.helpers import raw_taps
@@ -93,3 +93,10 @@ def test_diagnostics(spark):
     c, _ = _reports(spark)
     assert c.bus.count() == 7 and c.shelter.count() == 2
     assert c.bus.where(F.col("uuid").isNull()).count() == 1
+
+
+def test_tap_without_assignment_has_no_route(spark):
+    c, _ = _reports(spark)
+    routes = c.routes.union(spark.createDataFrame([(None, "Nameless")], "route_code string, route_name string"))
+    rows = attach_routes(c.bus, c.assignments, routes).where("rute_realisasi is null").collect()
+    assert rows and all(r["route_code"] is None and r["route_name"] is None for r in rows)

@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+import pytest
+
 from faretap.operators.pagerank import pagerank
 from faretap.operators.quantiles import exact_median
 from faretap.operators.timeline import first_candidate_after, next_within, sessions
@@ -93,3 +95,9 @@ def test_pagerank_with_dangling_node_and_self_loop(spark):
         r = 0.15 / 4 + 0.85 * c
     assert abs(sum(got.values()) - 1) < 1e-9
     assert all(abs(got[n] - r[i]) < 1e-9 for i, n in enumerate(nodes))
+
+
+def test_pagerank_refuses_ranks_that_still_change(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(edges, max_iter=2)

@@ -1,5 +1,6 @@
 """Streams over taps split into several arriving files equal the batch jobs."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -121,3 +122,23 @@ def test_stream_late_alerts_equal_first_copies_over_a_day_late(spark, split_tabl
             )
         )
     assert _same(got, frames[0].unionByName(frames[1]))
+
+
+def test_stream_sessions_keep_those_of_other_cards(spark, odd):
+    """Two made-up cards tap hours apart on one day, each in a file of its own."""
+    folder = tempfile.mkdtemp(prefix="faretap-two-cards-")
+    schema = spark.read.parquet(os.path.join(odd, "bus_taps.parquet")).schema
+    for name in ("bus_assignments", "routes", "shelter_corridors"):
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(odd, "shelter_taps.parquet")).limit(0).write.parquet(os.path.join(folder, "shelter_taps.parquet"))
+    os.makedirs(os.path.join(folder, "bus_taps.parquet"))
+    for i, (card, hour) in enumerate([("A", 8), ("B", 12)]):
+        known = {"uuid": f"u{i}", "card_number_var": card, "status_var": "S", "waktu_transaksi": dt.datetime(2026, 3, 2, hour)}
+        row = spark.createDataFrame([tuple(known.get(f.name) for f in schema)], schema)
+        part = os.path.join(folder, f"_part{i}")
+        row.coalesce(1).write.parquet(part)
+        produced = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        shutil.move(os.path.join(part, produced), os.path.join(folder, "bus_taps.parquet", f"part-{i}.parquet"))
+        time.sleep(1.1)
+    got = jobs.stream_card_sessions(spark, folder, files_per_batch=1)
+    assert sorted(r["card_number_var"] for r in got.collect()) == ["A", "B"]
