@@ -125,12 +125,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
         for batch in batches:
             rows = [tfidf(text, idf) for text in batch.column("text").to_pylist()]
             yield pa.record_batch(
-                [batch.column("lang"), batch.column("place"), pa.array([f for f, _ in rows], pa.list_(pa.int64())), pa.array([v for _, v in rows], pa.list_(pa.float64()))],
+                [batch.column("lang"), batch.column("place"), pa.array([f.astype(np.int32) for f, _ in rows], pa.list_(pa.int32())), pa.array([v.astype(np.float32) for _, v in rows], pa.list_(pa.float32()))],
                 names=["lang", "place", "found", "value"],
             )
 
     chosen = labelled.withColumn("place", place).where(F.col("place") < share)
-    table = chosen.mapInArrow(featured, "lang string, place double, found array<long>, value array<double>").toArrow().sort_by("place")
+    table = chosen.mapInArrow(featured, "lang string, place double, found array<int>, value array<float>").toArrow().sort_by("place")
     rows = [
         (f.values.to_numpy(), v.values.to_numpy(), number[name.as_py()])
         for name, f, v in zip(table.column("lang"), table.column("found"), table.column("value"))

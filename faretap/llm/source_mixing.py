@@ -43,9 +43,10 @@ def source_rates(docs: DataFrame, targets: Mapping[str, float] | None = None) ->
     else:
         listed = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in targets.items()], "source string, wanted double")
         wanted = sizes.join(listed, "source", "left").fillna(0.0, ["wanted"])
-    total = wanted.agg(F.sum("chars").alias("all_chars"), F.sum("wanted").alias("all_wanted"))
-    rate = F.try_divide(F.col("wanted") * F.col("all_chars"), F.col("all_wanted") * F.col("chars"))
-    rates = wanted.join(F.broadcast(total)).select("source", rate.alias("rate"))
+    wanted = saved(wanted, "source-sizes")
+    total = wanted.agg(F.sum("chars").alias("chars"), F.sum("wanted").alias("wanted")).first()
+    scale = total["chars"] / total["wanted"] if total["wanted"] else 0.0
+    rates = wanted.select("source", (F.col("wanted") * scale / F.col("chars")).alias("rate"))
 
     @F.pandas_udf("array<double>")
     def steps(rates: pd.Series) -> pd.Series:
