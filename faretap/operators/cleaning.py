@@ -63,17 +63,25 @@ def deduplicated_shelter(raw_shelter: DataFrame) -> DataFrame:
     return keep_first(type_taps(raw_shelter))
 
 
+def successful_bus(first_copies: DataFrame) -> DataFrame:
+    """Defaults, day and status filter over the rows of ``deduplicated_bus``."""
+    return successful(first_copies.fillna(BUS_DEFAULTS).withColumn("tanggal", tap_date("waktu_transaksi")))
+
+
+def successful_shelter(first_copies: DataFrame) -> DataFrame:
+    """Defaults, day and status filter over the rows of ``deduplicated_shelter``."""
+    return successful(first_copies.fillna(SHELTER_DEFAULTS).withColumn("tanggal", tap_date("waktu_transaksi")))
+
+
 def clean_bus(raw_bus: DataFrame, keep_pos: bool = False) -> DataFrame:
     """Clean bus taps: 16 columns, ``no_body_var_original`` and ``tanggal``."""
-    df = deduplicated_bus(raw_bus).fillna(BUS_DEFAULTS)
-    df = successful(df.withColumn("tanggal", tap_date("waktu_transaksi")))
+    df = successful_bus(deduplicated_bus(raw_bus))
     return df if keep_pos else df.drop("_pos")
 
 
 def clean_shelter(raw_shelter: DataFrame, keep_pos: bool = False) -> DataFrame:
     """Clean shelter taps: 16 columns and ``tanggal``."""
-    df = deduplicated_shelter(raw_shelter).fillna(SHELTER_DEFAULTS)
-    df = successful(df.withColumn("tanggal", tap_date("waktu_transaksi")))
+    df = successful_shelter(deduplicated_shelter(raw_shelter))
     return df if keep_pos else df.drop("_pos")
 
 
