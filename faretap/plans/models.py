@@ -24,7 +24,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretap.functions import tap_date
@@ -104,25 +104,41 @@ def _routed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed.groupBy("route_code", "tanggal").agg(F.count(F.lit(1)).alias("taps"))
 
 
-def ridership_forecast(spark: SparkSession, tables_dir: str, weeks: int = 4, horizon: int = 7) -> DataFrame:
-    """Daily taps per route for the ``horizon`` days after the last day, each
-    the mean of the same weekday over the last ``weeks`` weeks; days without
-    taps count as zero."""
-    daily = _routed_daily(spark, tables_dir)
-    last = daily.agg(F.max("tanggal")).first()[0]
-    first_used = last - dt.timedelta(days=7 * weeks - 1)
-    history = daily.where(F.col("tanggal") >= F.lit(first_used)).withColumn("dow", F.dayofweek("tanggal"))
-    per_dow = history.groupBy("route_code", "dow").agg(F.sum("taps").alias("total"))
-    days = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon)))
-    targets = daily.select("route_code").distinct().select("route_code", F.explode(days).alias("forecast_date"))
-    targets = targets.withColumn("dow", F.dayofweek("forecast_date"))
-    out = targets.join(per_dow, ["route_code", "dow"], "left").select(
+#: Weight of a week in the forecast, relative to the week after it.
+WEEKLY_DECAY = 0.8
+
+
+def forecast_days(daily: DataFrame, horizon: int = 7, decay: float = WEEKLY_DECAY) -> DataFrame:
+    """Taps per route for the ``horizon`` days after the last day of ``daily``
+    (route_code, tanggal, taps).
+
+    Each is the mean of the same weekday in all weeks since the route's first
+    day, recent weeks weighing more; days without taps count as zero.
+    ``basis_weeks`` says how many weeks that was.  A route younger than the
+    weekday's last occurrence gets the mean of its days, with basis 0.
+    """
+    last = F.lit(daily.agg(F.max("tanggal")).first()[0]).cast("date")
+    age = F.datediff(last, "tanggal")
+    by_weekday = daily.groupBy("route_code", (7 - age % 7).alias("ahead")).agg(
+        F.sum(F.col("taps") * F.pow(F.lit(decay), F.floor(age / 7))).alias("weighted")
+    )
+    routes = daily.groupBy("route_code").agg(F.max(age).alias("oldest"), F.sum("taps").alias("total"))
+    targets = routes.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    targets = targets.withColumn("ahead", (F.col("step") - 1) % 7 + 1)
+    weeks = F.floor((F.col("oldest") + F.col("ahead")) / 7).cast("int")
+    weight = (1 - F.pow(F.lit(decay), weeks)) / (1 - decay)
+    mean = F.when(weeks > 0, F.coalesce("weighted", F.lit(0.0)) / weight).otherwise(F.col("total") / (F.col("oldest") + 1))
+    return targets.join(by_weekday, ["route_code", "ahead"], "left").select(
         "route_code",
-        "forecast_date",
-        (F.coalesce(F.col("total"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_taps"),
-        F.lit(weeks).alias("basis_weeks"),
+        F.date_add(last, F.col("step")).alias("forecast_date"),
+        mean.alias("forecast_taps"),
+        weeks.alias("basis_weeks"),
     )
-    return out
+
+
+def ridership_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Daily routed taps per route for the days after the last day of the taps."""
+    return forecast_days(_routed_daily(spark, tables_dir), horizon)
 
 
 def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,16 +156,22 @@ def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shelter_location_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
-    """Service zones: k-means over each shelter's median reader position."""
+    """Service zones: k-means over each shelter's median reader position.
+
+    ``taps`` counts a shelter's clean taps.  One without a usable position is
+    listed with a null zone.
+    """
     centres = _positions(spark, tables_dir).groupBy("shelter_name_var").agg(
         F.percentile_approx("lat", 0.5, 10000).alias("lat"),
         F.percentile_approx("lon", 0.5, 10000).alias("lon"),
-        F.count(F.lit(1)).alias("taps"),
     )
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(centres)
     model = KMeans(k=k, seed=11, featuresCol="features", predictionCol="zone").fit(features)
     zoned = model.transform(features)
-    return zoned.select("shelter_name_var", F.col("zone").cast("int").alias("zone"), "lat", "lon", "taps")
+    shelters = cleaned(spark, tables_dir).shelter.groupBy("shelter_name_var").agg(F.count(F.lit(1)).alias("taps"))
+    return shelters.join(zoned, "shelter_name_var", "left").select(
+        "shelter_name_var", F.col("zone").cast("int").alias("zone"), "lat", "lon", "taps"
+    )
 
 
 # Smallest spread used for each robust z-score, in the feature's own unit, so
@@ -165,7 +187,8 @@ def _robust_z(x: str, median: str, mad: str, floor: float):
 def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clean tap: robust z-scores of fare, balance change and hour against
     the card's own taps, and of fare against the tap's route (bus) or shelter;
-    ``score`` is the largest absolute z."""
+    ``score`` is the largest absolute z.  A tap without a card has only the
+    route's z-score, and one without a time has none for the hour."""
     from faretap.plans.network import bus_day_routes
 
     c = cleaned(spark, tables_dir)
@@ -183,21 +206,24 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("shelter").alias("source"), "uuid", "card_number_var", F.col("shelter_name_var").alias("route_key"),
         "fare_int", "balance_before_int", "balance_after_int", "waktu_transaksi",
     )
-    taps = bus.unionByName(shelter).where(F.col("card_number_var").isNotNull() & F.col("waktu_transaksi").isNotNull())
+    taps = bus.unionByName(shelter)
     taps = taps.withColumn("change", (F.col("balance_before_int") - F.col("balance_after_int")).cast("double"))
     taps = taps.withColumn("hour", F.hour("waktu_transaksi").cast("double")).withColumn("fare", F.col("fare_int").cast("double"))
     med = lambda col: F.percentile_approx(col, 0.5, 1000)
-    card = taps.groupBy("card_number_var").agg(
+    route = taps.groupBy("source", "route_key").agg(med("fare").alias("r_fare"))
+    cardless = taps.where(F.col("card_number_var").isNull())
+    carded = taps.where(F.col("card_number_var").isNotNull())
+    card = carded.groupBy("card_number_var").agg(
         med("fare").alias("c_fare"), med("change").alias("c_change"), med("hour").alias("c_hour")
     )
-    taps = taps.join(card, "card_number_var")
-    card_mad = taps.groupBy("card_number_var").agg(
+    carded = carded.join(card, "card_number_var")
+    card_mad = carded.groupBy("card_number_var").agg(
         med(F.abs(F.col("fare") - F.col("c_fare"))).alias("m_fare"),
         med(F.abs(F.col("change") - F.col("c_change"))).alias("m_change"),
         med(F.abs(F.col("hour") - F.col("c_hour"))).alias("m_hour"),
     )
-    route = taps.groupBy("source", "route_key").agg(med("fare").alias("r_fare"))
-    taps = taps.join(card_mad, "card_number_var").join(route, ["source", "route_key"])
+    carded = carded.join(card_mad, "card_number_var")
+    taps = carded.unionByName(cardless, allowMissingColumns=True).join(route, ["source", "route_key"])
     route_mad = taps.groupBy("source", "route_key").agg(med(F.abs(F.col("fare") - F.col("r_fare"))).alias("m_rfare"))
     taps = taps.join(route_mad, ["source", "route_key"])
     out = taps.select(
@@ -216,46 +242,43 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def route_inference_for_unmatched(spark: SparkSession, tables_dir: str, cell_degrees: float = 0.01) -> DataFrame:
-    """For bus taps without an assignment, the route whose routed taps most
-    often happen in the same position cell and hour, with the share it holds
-    there (falling back to the cell at any hour)."""
-    c = cleaned(spark, tables_dir)
-    m = attach_routes(c.bus, c.assignments, c.routes)
+def infer_routes(routed: DataFrame, taps: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """The likeliest route of each of ``taps``, learned from the taps of known route.
+
+    The route that most taps have in the same position cell and hour, else in
+    the cell at any hour, else on the same bus; ``confidence`` is its share
+    there and ``basis`` says which of them decided.  All are null where none
+    of them knows a route.
+    """
     lat, lon = F.col("p_latitude_flo"), F.col("p_longitude_flo")
     cell = F.concat_ws(":", F.floor(lat / cell_degrees).cast("bigint"), F.floor(lon / cell_degrees).cast("bigint"))
-    placed = m.where(lat.isNotNull() & lon.isNotNull() & F.col("waktu_transaksi").isNotNull()).withColumn(
-        "cell", cell
-    ).withColumn("hour", F.hour("waktu_transaksi"))
-    routed = placed.where(F.col("route_code").isNotNull())
-    by_cell_hour = routed.groupBy("cell", "hour", "route_code").agg(F.count(F.lit(1)).alias("support"))
-    by_cell = routed.groupBy("cell", "route_code").agg(F.count(F.lit(1)).alias("support"))
-    unmatched = placed.where(F.col("rute_realisasi").isNull() & F.col("tanggal").isNotNull()).select(
-        "uuid", "tanggal", "no_body_var", "cell", "hour"
+    known = routed.select("no_body_var", "route_code", F.when(lat.isNotNull() & lon.isNotNull(), cell).alias("cell"), F.hour("waktu_transaksi").alias("hour"))
+    # Taps without a position meet no cell; their keys differ so that they spread over tasks.
+    nowhere = F.concat(F.lit("none:"), F.pmod(F.xxhash64("uuid"), F.lit(1000)))
+    found = taps.select(
+        "uuid", "tanggal", "no_body_var",
+        F.when(lat.isNotNull() & lon.isNotNull(), cell).otherwise(nowhere).alias("cell"),
+        F.hour("waktu_transaksi").alias("hour"),
     )
-
-    def best(cands: DataFrame, keys: list[str], level: str) -> DataFrame:
-        w = Window.partitionBy(*keys)
-        ranked = cands.withColumn("_total", F.sum("support").over(w)).withColumn(
-            "_rn", F.row_number().over(w.orderBy(F.col("support").desc(), "route_code"))
+    levels = {"cell_hour": ["cell", "hour"], "cell": ["cell"], "bus": ["no_body_var"]}
+    for level, keys in levels.items():
+        support = known.dropna(subset=keys).groupBy(*keys, "route_code").agg(F.count(F.lit(1)).alias("support"))
+        best = support.groupBy(*keys).agg(
+            F.max(F.struct("support", "route_code")).alias("top"), F.sum("support").alias("total")
         )
-        return ranked.where(F.col("_rn") == 1).select(
-            *keys, "route_code", "support", (F.col("support") / F.col("_total")).alias("confidence"),
-            F.lit(level).alias("basis"),
+        guess = F.struct(
+            F.col("top.route_code").alias("route_code"), F.col("top.support").alias("support"),
+            (F.col("top.support") / F.col("total")).alias("confidence"), F.lit(level).alias("basis"),
         )
-
-    hour_best = best(by_cell_hour, ["cell", "hour"], "cell_hour")
-    cell_best = best(by_cell, ["cell"], "cell")
-    joined = unmatched.join(hour_best, ["cell", "hour"], "left").join(
-        cell_best.select("cell", *[F.col(x).alias(f"c_{x}") for x in ("route_code", "support", "confidence", "basis")]),
-        "cell",
-        "left",
-    )
-    pick = F.col("route_code").isNotNull()
-    return joined.select(
-        "uuid", "tanggal", "no_body_var",
-        F.when(pick, F.col("route_code")).otherwise(F.col("c_route_code")).alias("inferred_route_code"),
-        F.when(pick, F.col("support")).otherwise(F.col("c_support")).alias("support"),
-        F.when(pick, F.col("confidence")).otherwise(F.col("c_confidence")).alias("confidence"),
-        F.when(pick, F.col("basis")).otherwise(F.col("c_basis")).alias("basis"),
+        found = found.join(best.select(*keys, guess.alias(f"by_{level}")), keys, "left")
+    return found.withColumn("guess", F.coalesce(*[f"by_{level}" for level in levels])).select(
+        "uuid", "tanggal", "no_body_var", F.col("guess.route_code").alias("inferred_route_code"),
+        "guess.support", "guess.confidence", "guess.basis",
     )
+
+
+def route_inference_for_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest route of every clean bus tap without an assignment."""
+    c = cleaned(spark, tables_dir)
+    m = attach_routes(c.bus, c.assignments, c.routes)
+    return infer_routes(m.where("route_code is not null"), m.where("rute_realisasi is null"))
