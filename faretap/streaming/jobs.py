@@ -24,7 +24,7 @@ from faretap.operators.cleaning import (
 from faretap.functions import tap_date
 from faretap.operators.routes import attach_routes, load_assignments
 from faretap.operators.timeline import sessions
-from faretap.plans.reports import card_type_report, route_report
+from faretap.plans.reports import card_type_report, measures, route_report
 from faretap.session import work_dir
 from faretap.sources.tables import POS, read_assignments_raw, read_routes
 from faretap.streaming.first_arrival import folder_exists, run_first_arrivals, tap_stream, write_batch
@@ -202,43 +202,32 @@ def stream_quarantine_bad_taps(spark: SparkSession, tables_dir: str, files_per_b
 def stream_hourly_ridership(
     spark: SparkSession,
     tables_dir: str,
-    watermark: str = "1 day",
+    closed_after: str = "1 day",
     window: str = "1 hour",
     files_per_batch: int | None = None,
     work: str | None = None,
 ) -> DataFrame:
-    """Hourly taps per source and direction in event-time windows.
+    """Hourly clean taps per source and direction, upserted as taps arrive.
 
-    A window is emitted once the watermark (the latest tap time seen minus
-    ``watermark``) passes its end; taps arriving later than that are not
-    counted.  Successful rows only; the window state is dropped when emitted.
+    A window counts as ``closed`` once taps of a window ``closed_after`` later
+    have arrived.  Taps that arrive later still are added to their window, so
+    the counts end up equal to those of the hourly batch report.
     """
     work = work or work_dir(spark, "stream-hourly")
-    out = f"{work}/hourly"
-    streams = _streams(spark, tables_dir, files=files_per_batch)
-    stream = streams[0].unionByName(streams[1], allowMissingColumns=True)
-    stream = type_taps(stream.where(F.col("status_var") == SUCCESS).where(F.col("waktu_transaksi").isNotNull()))
-    stream = stream.withColumn("event_time", F.col("waktu_transaksi").cast("timestamp"))
-    counts = (
-        stream.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", window).alias("w"), "source", "gate_in_boo")
-        .agg(F.count(F.lit(1)).alias("taps"), F.count("card_number_var").alias("jumlah_pelanggan"),
-             F.sum("fare_int").alias("total_amount"))
-    )
-    result = counts.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        "source", "gate_in_boo", "taps", "jumlah_pelanggan", "total_amount",
-    )
-    q = (
-        result.writeStream.outputMode("append").format("parquet")
-        .option("path", out).option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    if not folder_exists(spark, out):
-        return spark.createDataFrame([], result.schema)
-    return spark.read.schema(result.schema).parquet(out)
+    table = f"{work}/hourly"
+    keys = ["window_start", "window_end", "source", "gate_in_boo"]
+
+    def on_new(first: DataFrame, batch_id: int) -> None:
+        taps = clean_first_copies(first).where(F.col("waktu_transaksi").isNotNull())
+        taps = taps.withColumn("w", F.window("waktu_transaksi", window))
+        taps = taps.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
+        merge_counts(spark, table, taps.groupBy(*keys).agg(F.count(F.lit(1)).alias("taps"), *measures()), keys, batch_id)
+
+    run_first_arrivals(spark, _streams(spark, tables_dir, files=files_per_batch), CLEAN_PAYLOAD, work, on_new)
+    hourly = read_latest(spark, table)
+    latest = F.lit(hourly.agg(F.max("window_start")).first()[0]).cast("timestamp_ntz")
+    closed = F.col("window_end") + F.expr(f"INTERVAL {closed_after}") <= latest
+    return hourly.select(*keys, "taps", "jumlah_pelanggan", "total_amount", closed.alias("closed"))
 
 
 def stream_card_sessions(

@@ -9,7 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from faretap.plans import reports, trips
+from faretap.plans import reports, ridership, trips
 from faretap.plans.common import cleaned
 from faretap.streaming import jobs
 
@@ -142,3 +142,13 @@ def test_stream_sessions_keep_those_of_other_cards(spark, odd):
         time.sleep(1.1)
     got = jobs.stream_card_sessions(spark, folder, files_per_batch=1)
     assert sorted(r["card_number_var"] for r in got.collect()) == ["A", "B"]
+
+
+def test_streamed_hours_equal_the_batch_report(spark, split_tables):
+    streamed = jobs.stream_hourly_ridership(spark, split_tables, files_per_batch=2)
+    batch = ridership.hourly_ridership(spark, split_tables)
+    columns = ["tanggal", "hour", "source", "gate_in_boo", "taps", "jumlah_pelanggan", "total_amount"]
+    hours = streamed.withColumn("tanggal", F.to_date("window_start")).withColumn("hour", F.hour("window_start"))
+    assert sorted(map(tuple, hours.select(*columns).collect())) == sorted(map(tuple, batch.select(*columns).collect()))
+    days = {closed: last for closed, last in streamed.groupBy("closed").agg(F.max("window_end")).collect()}
+    assert days[True] < days[False]
