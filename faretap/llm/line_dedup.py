@@ -2,9 +2,10 @@
 
 A HyperLogLog sketch of the sites is kept per line and merged by aggregation.
 Lines whose estimate is too near the threshold to decide get an exact count
-of their sites.  A boilerplate line then goes from every document, except
-from documents that consist mostly of such lines: those are copies of a page
-and a matter for near-duplicate removal.
+of their sites.  A boilerplate line then goes from every document, however much
+of its text such lines make up.  Only a text that as a whole stands on as many
+sites stays: its lines are shared because the page is copied, and cutting them
+would delete every copy instead of all but one.
 
 Only DataFrame operations run here; the text itself moves once.
 """
@@ -22,8 +23,6 @@ MIN_SITES = 10
 SKETCH_BITS = 12
 #: Estimates within this share of the threshold are counted exactly.
 DOUBT = 0.1
-#: A document that would lose more than this share of its characters stays whole.
-MOST_REMOVED = 0.5
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -45,7 +44,8 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "s
     """``docs`` with the lines that ``min_sites`` sites share taken out of ``text``, plus ``n_dropped_lines``.
 
     Lines are compared without blanks at their ends; blank lines are no
-    boilerplate and stay.  Every row stays, repeated rows too, with all its
+    boilerplate and stay, and so do texts that stand unchanged on
+    ``min_sites`` sites.  Every row stays, repeated rows too, with all its
     columns; a null text stays null, and rows with a null site add no site.
     ``n_chars``, if there, follows the new text.
     """
@@ -55,14 +55,17 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "s
     places = places.where(F.btrim("content") != "")
     line = F.xxhash64(F.btrim("content")).alias("line")
     shared = shared_lines(places.select(line, "site"), min_sites)
+    texts = rows.where(F.btrim("text") != "").select("doc", F.xxhash64("text").alias("line"), F.col(f"row.{site}").cast("string").alias("site"))
+    copies = texts.join(shared_lines(texts.select("line", "site"), min_sites), "line", "left_semi").select("doc")
     dropped = (
-        places.select("doc", "place", line, F.length("content").alias("chars")).distinct()
+        places.select("doc", "place", line).distinct()
         .join(shared, "line")
         .groupBy("doc")
-        .agg(F.collect_list("place").alias("places"), F.sum("chars").alias("chars"))
+        .agg(F.collect_list("place").alias("places"))
+        .join(copies, "doc", "left_anti")
     )
     joined = rows.join(dropped, "doc", "left")
-    partly = F.col("places").isNotNull() & (F.col("chars") <= F.length("text") * MOST_REMOVED)
+    partly = F.col("places").isNotNull()
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     joined = joined.withColumn("lines", F.when(partly, lines))

@@ -4,8 +4,9 @@ from faretap.llm.line_dedup import drop_boilerplate
 
 
 def expected(docs, least):
-    sites = defaultdict(set)
+    sites, pages = defaultdict(set), defaultdict(set)
     for _, text, site in docs:
+        pages[text].add(site)
         for line in (text or "").split("\n"):
             sites[line.strip(" ")].add(site)
     shared = {line for line, on in sites.items() if line and len(on - {None}) >= least}
@@ -13,8 +14,7 @@ def expected(docs, least):
     for doc, text, site in docs:
         lines = (text or "").split("\n")
         kept = [line for line in lines if line.strip(" ") not in shared]
-        lost = sum(len(line) for line in lines if line.strip(" ") in shared)
-        whole = text is None or len(kept) == len(lines) or lost > len(text) / 2
+        whole = text is None or len(kept) == len(lines) or len(pages[text] - {None}) >= least
         out.append((doc, text if whole else "\n".join(kept), 0 if whole else len(lines) - len(kept)))
     return sorted(out, key=repr)
 
@@ -40,7 +40,15 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame([(*d, 5, "x", 1) for d in docs], "doc_id long, text string, source string, n_dropped_lines int, line string, row int")
     got = drop_boilerplate(frame, min_sites=3)
     assert rows(got) == expected(docs, 3)
-    assert sum(r[2] > 0 for r in rows(got)) == 10
+    assert sum(r[2] > 0 for r in rows(got)) == 11
+
+
+def test_mostly_boilerplate_is_cut_and_copied_pages_stay(spark):
+    """Made-up pages: a long menu with a short text of its own, and one page that three sites copy."""
+    menu = "Home and news and weather and sports and much more\nTerms of use and privacy and contact"
+    docs = [(i, f"{menu}\nown {i}", f"s{i}") for i in range(3)] + [(10 + i, "first copied line\nsecond copied line", f"s{i}") for i in range(3)]
+    got = rows(drop_boilerplate(spark.createDataFrame(docs, "doc_id long, text string, source string"), min_sites=3))
+    assert sorted(got) == [(0, "own 0", 2), (1, "own 1", 2), (2, "own 2", 2), *[(*d[:2], 0) for d in docs[3:]]]
 
 
 def test_empty_table(spark):
