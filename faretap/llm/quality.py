@@ -23,10 +23,23 @@ from faretap.sources.tables import read_table
 #: Rows that the scorer is fitted on.
 SAMPLE = 8_000
 GOOD, BAD, NONE = "+", "-", "."
+#: Words among which repeats are counted.
+WINDOW = 200
 #: Hashed n-grams, then the text's measures in steps.
 STEPS = 8
 
 
+def sameness(words: list[str]) -> float:
+    """The largest share of repeated words in any ``WINDOW`` words, so that length alone does not raise it.
+
+    Windows follow each other; the last one ends with the text and is as long as the others.
+    """
+    if len(words) < 20:
+        return 0.0
+    starts = [*range(0, len(words) - WINDOW, WINDOW), max(0, len(words) - WINDOW)]
+    return 1 - min(len(set(words[i : i + WINDOW])) for i in starts) / min(len(words), WINDOW)
+
+
 def measures(text: str) -> dict[str, float]:
     """Shares between 0 and 1 that tell prose from junk."""
     words = text.split()
@@ -42,7 +55,7 @@ def measures(text: str) -> dict[str, float]:
         "repeats": sum(a == b for a, b in zip(words, words[1:])) / n,
         "shouts": (text.count("!") + text.count("?")) / n,
         "marks": max(0.0, 1 - letters / visible),
-        "sameness": 1 - (len(set(words[:200])) / min(n, 200)) if n >= 20 else 0.0,
+        "sameness": sameness(words),
         "longest": min(1.0, max(map(len, words), default=0) / 100),
     }
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from faretap.llm.quality import document_quality, label_posteriors
+from faretap.llm.quality import LABELLERS, document_quality, label_posteriors, measures, votes
 
 
 def test_agrees_with_labels(spark, sf001):
@@ -19,6 +19,16 @@ def test_posteriors_learn_who_is_right():
     assert label_posteriors({}) == {}
 
 
+def test_repeats_count_wherever_they_stand():
+    """Made-up texts: varied words, then one phrase over and over, at the start, in the middle or at the end."""
+    varied, phrase = [f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[i // 100]}" for i in range(600)], "buy this now here".split() * 100
+    place = list(LABELLERS).index("sameness")
+    for words in (varied + phrase, varied[:250] + phrase + varied[250:], phrase + varied, varied[:90] + phrase):
+        assert votes(measures(" ".join(words)))[place] == "-"
+    assert measures(" ".join(varied))["sameness"] == measures(" ".join(varied[:200]))["sameness"] == 0
+    assert measures(" ".join(varied[:150] * 2))["sameness"] == 0.25
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (None, "A plain line of words."), (4, "A plain line of words."), (4, "A plain line of words.")]
     docs = spark.createDataFrame([(*r, "v", 2.0) for r in rows], "doc_id long, text string, votes string, score double")
