@@ -3,8 +3,9 @@
 Queries are grouped by their nearest pivot.  A group's centre c and radius r
 bound the score of any of its queries with a vector x: it lies within
 r * |x| of c.x.  Every part of the data sums itself up, for each group, by
-its highest guaranteed scores; the k-th of these over all data is a score
-that every query of the group reaches.  Only vectors that may beat it are
+its highest guaranteed scores, one for each id; the k-th of these over all
+data, plus one for the query itself, is a score that every query of the group
+reaches.  Only vectors that may beat it are
 sent to the group, which then solves its share exactly.
 
 Large groups are cut into blocks of queries and the data into slices, so no
@@ -51,12 +52,13 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def best(scores: np.ndarray, ids: np.ndarray, own: int, top: int) -> list[tuple[int, int]]:
     """The ``top`` highest (score, id) of one query without its own id, ties to smaller ids."""
-    if len(scores) > top + 1:
-        least = np.partition(scores, -(top + 1))[-(top + 1)]
-        chosen = scores >= least
+    others = ids != own
+    scores, ids = scores[others], ids[others]
+    if len(scores) > top:
+        chosen = scores >= np.partition(scores, -top)[-top]
         scores, ids = scores[chosen], ids[chosen]
-    order = np.lexsort((ids, -scores.astype(float), -scores))
-    return [(int(scores[i]), int(ids[i])) for i in order if ids[i] != own][:top]
+    order = np.lexsort((ids, -scores.astype(float), -scores))[:top]
+    return [(int(scores[i]), int(ids[i])) for i in order]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -98,14 +100,19 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
         return rows @ pivots.T + sign * length * (radius + 1e-9 * (1 + np.sqrt((pivots**2).sum(axis=1))))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.full((0, len(pivots)), -np.inf)
-        for batch in batches:
-            kept = np.sort(np.concatenate([kept, bounds(matrix(batch.column("embedding"), width), -1)]), axis=0)[-(top + 1) :]
-        cells = np.tile(np.arange(len(pivots)), len(kept))
-        yield pa.record_batch([pa.array(cells), pa.array(kept.ravel())], names=["cell", "bound"])
+        for batch in filter(len, batches):
+            ids = batch.column("vec_id").to_numpy()
+            order = np.argsort(ids)
+            ids, first = np.unique(ids[order], return_index=True)
+            lowest = np.maximum.reduceat(bounds(matrix(batch.column("embedding"), width), -1)[order], first, axis=0)
+            leading = np.argsort(lowest, axis=0)[-(top + 1) :]
+            cells = np.tile(np.arange(len(pivots)), len(leading))
+            found = np.take_along_axis(lowest, leading, axis=0)
+            yield pa.record_batch([pa.array(cells), pa.array(ids[leading.ravel()]), pa.array(found.ravel())], names=["cell", "vec_id", "bound"])
 
     order = Window.partitionBy("cell").orderBy(F.desc("bound"))
-    summaries = data.mapInArrow(summarise, "cell long, bound double").withColumn("rank", F.row_number().over(order))
+    summaries = data.mapInArrow(summarise, "cell long, vec_id long, bound double").groupBy("cell", "vec_id").agg(F.max("bound").alias("bound"))
+    summaries = summaries.withColumn("rank", F.row_number().over(order))
     reached = np.full(len(pivots), -np.inf)
     for row in summaries.where(F.col("rank") == top + 1).collect():
         reached[row["cell"]] = row["bound"]

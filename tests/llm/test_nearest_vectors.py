@@ -43,6 +43,13 @@ def test_odd_vectors(spark):
     assert rows(nearest(frame, F.col("vec_id") % 10 == 0)) == expected(data, 10)
 
 
+def test_repeated_query_rows_take_no_places(spark):
+    """Made-up vectors in which the query's own rows score best."""
+    data = [(0, [9.0, 1.0])] * 12 + [(i, [1.0 + i / 16, 0.5]) for i in range(1, 30)] + [(40, [1.5, 1.0])] * 3
+    frame = spark.createDataFrame(data, "vec_id long, embedding array<double>").coalesce(2)
+    assert rows(nearest(frame, F.col("vec_id") % 20 == 0)) == expected(data, 20)
+
+
 def test_huge_components_and_empty_tables(spark):
     data = [(0, [1e30, 3.0]), (1, [1e30, 0.0]), (2, [-1e30, 1.0])]
     frame = spark.createDataFrame(data, "vec_id long, embedding array<double>")
