@@ -26,7 +26,7 @@ RULES = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
     ("pem", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
-    ("url", r"(?a)://[^\s/:@]{1,100}:([^\s/:@]{1,100})@", 1, 4),
+    ("url", r"(?a)://[^\s/:@]++:([^\s/:@]++)@", 1, 4),
 ]
 BASE = ("assign", "access", "hex")
 LEDGER = "blob string, rule string, kind string, spans array<struct<start:int,end:int>>"

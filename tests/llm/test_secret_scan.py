@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from faretap.llm.secret_scan import RULES, document_secrets, scan_documents
+from faretap.llm.secret_scan import RULES, document_secrets, find_spans, scan_documents
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -47,6 +47,14 @@ def test_ledger_scans_only_what_is_new(spark):
     assert whole.count() == whole.select("blob", "rule").distinct().count() == blobs * 3
 
 
+def test_long_credentials_in_urls():
+    """Made-up credentials of any length; texts full of near misses take linear time."""
+    for user, password in (("me", "abcd"), ("u" * 300, "x.y-" * 500)):
+        text = f"see https://{user}:{password}@host/path"
+        assert find_spans(text, RULES[4]) == [(9, text.index("@") + 1)]
+    assert find_spans("://a:" + "b" * 1_000_000 + " ://" + "c" * 1_000_000 + "://a:b:" * 100_000, RULES[4]) == []
+
+
 def test_empty_table(spark):
     findings, ledger = scan_documents(spark.createDataFrame([], "doc_id long, text string"))
     assert findings.collect() == [] and ledger.collect() == []
