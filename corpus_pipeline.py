@@ -33,12 +33,17 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; of rows that repeat an id, one."""
-    kept = saved(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "kept-documents")
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    chosen = docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
-    repeated = kept.count() > ids.count()
-    return chosen.dropDuplicates(["doc_id"]) if repeated else chosen
+    """Keep the document with the smallest id of each group; of rows that repeat id and text, one.
+
+    Rows are told apart by id and text, so different texts with the same id or none all stay.
+    """
+    members = near_dedup.near_duplicate_groups(docs).groupBy("group", "doc").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "doc", "copies")).alias("first")
+    kept = saved(members.groupBy("group").agg(first).select("first.doc", "first.copies"), "kept-documents")
+    packed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("doc"))
+    chosen = packed.join(kept, "doc", "left_semi")
+    repeated = not kept.where("copies > 1").isEmpty()
+    return (chosen.dropDuplicates(["doc"]) if repeated else chosen).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

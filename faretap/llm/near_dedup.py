@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from faretap.llm.arrow_text import mix, shingles, utf8, words_by_document
 from faretap.llm.components import connected_components
-from faretap.llm.tables import saved, text_or_empty
+from faretap.llm.tables import row_key, saved, text_or_empty
 from faretap.sources.tables import read_table
 
 BINS = 256
@@ -94,8 +94,8 @@ def _profiles(percent: int):
                 sets.append(set_key(found))
                 keys.append(band_keys(found).view(np.int64) if len(found) >= least else None)
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "bands"],
+                [batch.column("doc_id"), batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "doc", "n_shingles", "set_key", "bands"],
             )
 
     return run
@@ -135,8 +135,8 @@ def candidate_pairs(classes: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles, component_id, kept: one row per row of ``docs``.
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles, component_id, kept, doc, group: one row per row of ``docs``.
 
     Documents are linked when 100 times their common shingles reach
     ``percent`` times all their shingles.  ``component_id`` is the smallest
@@ -144,10 +144,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     A null, empty or blank text has no shingles, stands alone and is kept.
     Rows that repeat a doc_id stay separate rows of one component when their
     texts match.  A null doc_id is never the smallest unless all are null.
+    ``doc`` is the row's key of doc_id and text, and ``group`` a key of its
+    component; neither is ever null, and components that share an id differ.
     Only ``doc_id`` and ``text`` are read.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long, bands array<long>"
+    texts = docs.select("doc_id", row_key("doc_id", "text").alias("doc"), text_or_empty().alias("text"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, doc long, n_shingles long, set_key long, bands array<long>"
     profiles = saved(texts.mapInArrow(_profiles(percent), schema), "near-profiles")
     classes = profiles.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("lowest"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
@@ -168,13 +170,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "set_key", "lowest", F.coalesce("root", "set_key").alias("root")
     )
     lowest = groups.groupBy("root").agg(F.min("lowest").alias("component"))
-    named = groups.join(lowest, "root").select("set_key", "component")
+    named = groups.join(lowest, "root").select("set_key", "root", "component")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component"))
     return profiles.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "doc", F.coalesce("root", "doc").alias("group"),
     )
 
 
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles, component_id, kept: the groups without their keys."""
+    return near_duplicate_groups(docs, percent).drop("doc", "group")
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

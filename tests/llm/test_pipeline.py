@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_one_of_near_duplicates
 
 
 def test_stages_on_sample_documents(spark, odd, documents):
@@ -11,6 +11,15 @@ def test_stages_on_sample_documents(spark, odd, documents):
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] > 600
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Made-up rows: different texts with the same id or none stay, and copies go whatever their id."""
+    text = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"}
+    rows = [(None, text["a"]), (None, text["b"]), (None, text["b"]), (1, text["c"]), (5, text["d"]), (5, text["c"]), (5, text["e"]), (7, text["f"]), (7, text["f"] + " end")]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["text"].removesuffix(" end") for r in kept) == sorted(text.values())
+    assert {r["doc_id"] for r in kept if r["text"] == text["c"]} == {1}
+
+
 def test_odd_rows(spark, odd):
     """Made-up rows: missing values, repeats and a column that no stage knows."""
     line = "the words of a plain english line that goes on for a while"
