@@ -17,6 +17,8 @@ from faretap.sources.tables import read_table
 
 #: Below this probability of its best language a text counts as none of the learned ones.
 LEAST_CERTAIN = 0.4
+#: Texts that have this percentage of their shingles in common are near-duplicates.
+SIMILAR = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows are told apart by id and text, so different texts with the same id or none all stay.
     """
-    members = near_dedup.near_duplicate_groups(docs).groupBy("group", "doc").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    members = near_dedup.near_duplicate_groups(docs, percent=SIMILAR).groupBy("group", "doc").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "doc", "copies")).alias("first")
     kept = saved(members.groupBy("group").agg(first).select("first.doc", "first.copies"), "kept-documents")
     packed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("doc"))

@@ -20,6 +20,14 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert {r["doc_id"] for r in kept if r["text"] == text["c"]} == {1}
 
 
+def test_texts_four_fifths_alike_are_near_duplicates(spark):
+    """Made-up texts that share 32 of 40 shingles, and 31 of 41."""
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(words[: 40 - n] + [f"new{i}{k}" for k in range(n)])) for i, n in ((1, 0), (2, 4), (3, 5))]
+    kept = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 3]
+
+
 def test_odd_rows(spark, odd):
     """Made-up rows: missing values, repeats and a column that no stage knows."""
     line = "the words of a plain english line that goes on for a while"
