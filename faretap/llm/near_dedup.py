@@ -10,6 +10,11 @@ chains of cut or extended copies.  Hubs are the members that met most others
 in all their buckets, as the original of a group of edited copies does.  Candidates are confirmed on the
 full sets, and linked documents form a component.
 
+A bucket of more than a few members that then still holds several components
+may hide a link between members that were never compared.  The members of all
+such buckets are joined on the rarest shingles of their full sets, which every
+linked pair shares, and pairs across components are confirmed like the others.
+
 Documents with equal sets are one class from the start, so thousands of
 copies cost one row each and no pairs.
 """
@@ -112,11 +117,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def candidate_pairs(classes: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Pairs (a, b) of set keys worth comparing, linear in the members of each bucket."""
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """bucket, set_key, n_shingles and the bucket's ``count``, for buckets of two and more."""
     members = classes.where("bands is not null").select("set_key", "n_shingles", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    members = saved(members.join(sizes, "bucket"), "near-members")
+    return members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
+def candidate_pairs(members: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs (a, b) of set keys worth comparing, linear in the members of each bucket."""
     central = members.groupBy("set_key").agg(F.sum("count").alias("met"))
     ranked = members.join(central, "set_key").select("bucket", "set_key", "n_shingles", "met")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "set_key"))
@@ -135,6 +143,51 @@ def candidate_pairs(classes: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """set_key and root of the members of buckets where two components may hold a pair never compared."""
+    rooted = members.where(F.col("count") > HUBS + 1).join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    rooted = rooted.select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rooted.join(mixed, "bucket", "left_semi").select("set_key", "root").distinct()
+
+
+def pairs_across(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of (set_key, root, found) with different roots, among them all that link.
+
+    With shingles in one order for all sets, rarest first, a linked pair
+    shares one of the first n - m + 1, where n is the size of a set and m the
+    least number of shingles in common.  For the smaller set, m follows from
+    a partner of equal size; for the larger, from its own size alone.  Once
+    both sizes are known, m is exact, and so is the most that a pair can have in
+    common: what it shares so far and the shorter rest after that.
+    """
+    held = sets.select("set_key", "root", F.size("found").cast("long").alias("n"), F.explode("found").alias("shingle"))
+    order = Window.partitionBy("set_key").orderBy("holders", "shingle")
+    placed = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle").withColumn("place", F.row_number().over(order))
+    placed = placed.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1) & (F.col("holders") > 1))
+    short = F.col("place") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-6) + 1
+    placed = saved(placed.select("shingle", "set_key", "root", "n", "place", short.alias("short")), "near-rarest")
+    small, large = placed.where("short").alias("small"), placed.alias("large")
+    fits = (F.col("small.n") <= F.col("large.n")) & (F.col("small.n") * 100 >= F.col("large.n") * percent)
+    least = F.ceil((F.col("small.n") + F.col("large.n")) * percent / (100 + percent) - 1e-6)
+    rests = F.least(F.col("small.n") - F.col("small.place"), F.col("large.n") - F.col("large.place"))
+    fits &= (F.col("small.root") != F.col("large.root")) & (rests + 1 >= least)
+    met = small.join(large, (F.col("small.shingle") == F.col("large.shingle")) & fits)
+    shared = met.groupBy(F.col("small.set_key").alias("a"), F.col("large.set_key").alias("b")).agg(
+        F.count("*").alias("shared"), F.min(rests).alias("rest"), F.first(least).alias("least")
+    )
+    return shared.where(F.col("shared") + F.col("rest") >= F.col("least")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough."""
+    both = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("found").alias("left")), "a").join(
+        sets.select(F.col("set_key").alias("b"), F.col("found").alias("right")), "b"
+    )
+    common = F.size(F.array_intersect("left", "right"))
+    return both.where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id, kept, doc, group: one row per row of ``docs``.
 
@@ -154,18 +207,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = profiles.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("lowest"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
-    pairs = saved(candidate_pairs(classes, percent), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    place = F.xxhash64("doc_id")
-    chosen = profiles.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min(place).alias("place"))
-    found = texts.select(place.alias("place"), "text").join(chosen.hint("shuffle_hash"), "place").select("set_key", "text")
-    sets = saved(found.mapInArrow(_full_sets, "set_key long, found array<long>").dropDuplicates(["set_key"]), "near-sets")
-    both = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("found").alias("left")), "a").join(
-        sets.select(F.col("set_key").alias("b"), F.col("found").alias("right")), "b"
-    )
-    common = F.size(F.array_intersect("left", "right"))
-    links = both.where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
+    members = saved(bucket_members(classes), "near-members")
+    pairs = saved(candidate_pairs(members, percent), "near-pairs")
+
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        place = F.xxhash64("doc_id")
+        chosen = profiles.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min(place).alias("place"))
+        found = texts.select(place.alias("place"), "text").join(chosen.hint("shuffle_hash"), "place").select("set_key", "text")
+        return saved(found.mapInArrow(_full_sets, "set_key long, found array<long>").dropDuplicates(["set_key"]), "near-sets")
+
+    links = saved(confirmed(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()), percent), "near-links")
     roots = connected_components(links)
+    open_sets = saved(unsettled(members, roots), "near-unsettled")
+    if not open_sets.isEmpty():
+        sets = full_sets(open_sets)
+        more = saved(confirmed(pairs_across(sets.join(open_sets, "set_key"), percent), sets, percent), "near-links")
+        if not more.isEmpty():
+            roots = connected_components(links.union(more))
     groups = classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "set_key", "lowest", F.coalesce("root", "set_key").alias("root")
     )

@@ -71,6 +71,17 @@ def test_chains_edits_and_odd_rows(spark):
     assert rows(near_duplicates(frame)) == expected(docs)
 
 
+def test_partners_among_many_template_pages(spark):
+    """Made-up pages: 1500 pairs of true partners share buckets with each other, but only partners are alike enough."""
+    base, docs = [f"t{i}" for i in range(120)], []
+    for i in range(1500):
+        own = base + [f"p{i}w{k}" for k in range(20)]
+        docs += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own[:-11] + [f"q{i}{k}" for k in range(11)]))]
+    random.Random(1).shuffle(docs)
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] - r["doc_id"] % 2] == []
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
