@@ -6,8 +6,9 @@ and byte-fallback tokens have no such limits; theirs follow from the bytes that
 the tokens before them decode to.  Places where tokens of both sides end cut
 the text into groups, and tokens whose bytes overlap are linked.
 
-Long texts are encoded in pieces that end before a blank between visible ASCII
-characters, which neither tokenizer ever joins.
+Neither tokenizer ever joins a blank between visible ASCII characters with what
+stands before it.  Texts are cut there into words, and each distinct word of a
+batch is aligned once, many words at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,9 @@ from faretap.llm.token_counts import _byte_letters
 from faretap.sources.tables import read_table
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Characters of a text that are encoded at a time.
+#: Characters that are encoded at a time, and texts whose links are counted at a time.
 PIECE = 100_000
+TEXTS = 1000
 CUT = re.compile(r"(?<=[!-~]) (?=[!-~])")
 #: No more pairs than this can each make up a COMMON-th of all links.
 COMMON = 200_000
@@ -52,17 +55,6 @@ class Aligner:
         #: Each id as text, followed by each separator.
         self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
 
-    def _parts(self, text: str) -> Iterator[str]:
-        """``text`` in pieces without the blank before each."""
-        at = 0
-        while len(text) - at > self.piece:
-            cut = CUT.search(text, at + self.piece)
-            if not cut:
-                break
-            yield text[at : cut.start()]
-            at = cut.end()
-        yield text[at:]
-
     @staticmethod
     def _limits(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Byte ends of tokens: the given ones, or from the decoded sizes where these differ."""
@@ -75,11 +67,11 @@ class Aligner:
         data = text.encode()
         encoded = self.a.encode(text, add_special_tokens=False)
         a = np.array(encoded.ids, dtype=np.int64)
-        spans = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)
+        spans = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
         if len(data) > len(text):
             starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
             spans = np.append(starts, len(data))[spans]
-        found = [(p.id, p.begin, p.end) for p in self.b.encode(part, return_type="proto").pieces]
+        found = [x for p in self.b.encode(part, return_type="proto").pieces for x in (p.id, p.begin, p.end)]
         b, begins, ends = np.array(found, dtype=np.int64).reshape(-1, 3).T
         for ids, known in ((a, self.a_bytes), (b, self.b_bytes)):
             if b"".join(map(known.__getitem__, ids.tolist())) != data:
@@ -88,36 +80,75 @@ class Aligner:
         begins = begins + (np.arange(len(b)) > 0)
         return a, self._limits(spans[:, 0], spans[:, 1], self.sizes[0][a]), b, self._limits(begins, ends + 1, self.sizes[1][b])
 
-    def _groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, common: np.ndarray) -> str:
-        """The ids of each group: side a with commas, a bar, side b with commas, and a semicolon."""
+    def _groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, common: np.ndarray) -> list[str]:
+        """The ids of each group in order: side a with commas, a bar, side b with commas, and a semicolon."""
         marks = [np.where(np.isin(ends, common), last, 0) for ends, last in ((a_ends, 1), (b_ends, 2))]
         group = np.concatenate([np.searchsorted(common, a_ends) * 2, np.searchsorted(common, b_ends) * 2 + 1])
         written = np.concatenate([a * 3 + marks[0], b * 3 + marks[1]])[np.argsort(group, kind="stable")]
-        return "".join(map(self.written.__getitem__, written.tolist()))
-
-    def align(self, text: str) -> tuple:
-        """(n_a, n_b, n_groups, n_links, groups_sha256, pairs, times) of a text; a pair is a's id * 2^32 + b's."""
-        nothing = (0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32))
-        if not text:
-            return nothing
-        totals, digest, links, waiting = np.zeros(4, dtype=np.int64), hashlib.sha256(), [], ""
-        for part in self._parts(text):
-            encoded = self._encode(part)
-            if encoded is None:
-                return nothing
-            a, a_ends, b, b_ends = encoded
-            common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-            every = np.union1d(a_ends, b_ends)
-            totals += len(a), len(b), len(common), len(every)
-            digest.update(waiting.encode())
-            waiting = self._groups(a, a_ends, b, b_ends, common)
-            links.append(np.unique((a[np.searchsorted(a_ends, every)] << 32) + b[np.searchsorted(b_ends, every)], return_counts=True))
-        digest.update(waiting[:-1].encode())
-        pairs, times = links[0]
-        if len(links) > 1:
-            pairs, place = np.unique(np.concatenate([p for p, _ in links]), return_inverse=True)
-            times = np.bincount(place, np.concatenate([t for _, t in links])).astype(np.int64)
-        return (*totals.tolist(), digest.hexdigest(), pairs, times.astype(np.int32))
+        return list(map(self.written.__getitem__, written.tolist()))
+
+    def _align(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For words that follow each other: tokens a, tokens b, groups and links of each (-1 if a side
+        changes the word), the ids of its groups, and the id pairs of all links."""
+        encoded = self._encode(" ".join(words))
+        if encoded is None:
+            if len(words) == 1:
+                return np.array([[-1, 0, 0, 0]]), [""], np.zeros(0, np.int64)
+            parts = [self._align([word]) for word in words]
+            return np.concatenate([p[0] for p in parts]), [p[1][0] for p in parts], np.concatenate([p[2] for p in parts])
+        a, a_ends, b, b_ends = encoded
+        common, every = np.intersect1d(a_ends, b_ends, assume_unique=True), np.union1d(a_ends, b_ends)
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        counts = np.stack([np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (a_ends, b_ends, common, every)], axis=1)
+        written, stops = self._groups(a, a_ends, b, b_ends, common), np.cumsum(counts[:, 0] + counts[:, 1]).tolist()
+        groups = ["".join(written[i:j]) for i, j in zip([0, *stops], stops)]
+        return counts, groups, (a[np.searchsorted(a_ends, every)] << 32) + b[np.searchsorted(b_ends, every)]
+
+    def _runs(self, words: Iterator[str]) -> Iterator[list[str]]:
+        """Words that may follow each other, ``piece`` characters at a time; others alone."""
+        run, size = [], 0
+        for word in words:
+            if not ("!" <= word[:1] <= "~" and "!" <= word[-1:] <= "~"):
+                yield [word]
+                continue
+            run.append(word)
+            size += len(word) + 1
+            if size > self.piece:
+                yield run
+                run, size = [], 0
+        if run:
+            yield run
+
+    def align(self, texts: list[str]) -> Iterator[list]:
+        """Lists of n_a, n_b, n_groups, n_links, groups_sha256, pairs and times for ``TEXTS`` texts at a time.
+
+        A pair is a's id * 2^32 + b's, and ``times`` says how many links of the text hold it.
+        """
+        place: dict[str, int] = {}
+        held = [[place.setdefault(word, len(place)) for word in CUT.split(text)] if text else [] for text in texts]
+        order, found = [], []
+        for run in self._runs(iter(place)):
+            order += [place[word] for word in run]
+            found.append(self._align(run))
+        if not found:
+            found = [(np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64))]
+        rank = np.argsort(order)
+        counts, pairs = np.concatenate([f[0] for f in found]), np.concatenate([f[2] for f in found])
+        groups = [g for f in found for g in f[1]]
+        first = (np.cumsum(counts[:, 3]) - counts[:, 3])[rank]
+        counts, groups = counts[rank], [groups[i] for i in rank]
+        kinds, pairs = np.unique(pairs, return_inverse=True)
+        for at in range(0, len(held), TEXTS):
+            part = [[] if len(words) and (counts[words, 0] < 0).any() else words for words in held[at : at + TEXTS]]
+            words, ends = np.array([w for text in part for w in text], dtype=np.int64), np.cumsum([len(text) for text in part])
+            sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(counts[words], axis=0)])[ends], axis=0, prepend=np.zeros((1, 4), np.int64))
+            links = counts[words, 3]
+            places = np.arange(links.sum()) + np.repeat(first[words] - np.cumsum(links) + links, links)
+            owners = np.repeat(np.arange(len(part)), sums[:, 3])
+            codes, times = np.unique(owners * max(1, len(kinds)) + pairs[places], return_counts=True)
+            stops = np.searchsorted(codes, np.arange(1, len(part)) * max(1, len(kinds)))
+            hashes = [hashlib.sha256("".join([groups[w] for w in text])[:-1].encode()).hexdigest() if text else "" for text in part]
+            yield [*sums.T, hashes, np.split(kinds[codes % max(1, len(kinds))], stops), np.split(times.astype(np.int32), stops)]
 
 
 def pair_counts(found: DataFrame) -> DataFrame:
@@ -149,9 +180,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, piece: int = PIE
         names = [field.split()[0] for field in FOUND.split(", ")][1:]
         kinds = [*[pa.int64()] * 4, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                columns = list(zip(*map(aligner.align, part.column("text").to_pylist())))
+            for i, columns in enumerate(aligner.align(batch.column("text").to_pylist())):
+                part = batch.slice(i * TEXTS, TEXTS)
                 found = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
                 yield pa.record_batch([part.column("row"), part.column("doc_id"), *found], names=["row", "doc_id", *names])
 
