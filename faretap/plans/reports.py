@@ -94,12 +94,15 @@ def route_report_from_cube(bus_cube: DataFrame, assignments: DataFrame, routes:
 
 def reports_of(c: Cleaned) -> dict[str, DataFrame]:
     """All three reports from one aggregation of each source's clean taps."""
-    bus_cube = tap_cube(c.bus, ["no_body_var"])
-    shelter_cube = tap_cube(c.shelter)
+    return reports_of_cubes(tap_cube(c.bus, ["no_body_var"]), tap_cube(c.shelter), c.assignments, c.routes)
+
+
+def reports_of_cubes(bus_cube: DataFrame, shelter_cube: DataFrame, assignments: DataFrame, routes: DataFrame) -> dict[str, DataFrame]:
+    """All three reports from each source's cube; the bus cube is keyed also by body number."""
     pooled_cube = bus_cube.drop("no_body_var").unionByName(shelter_cube)
     return {
         "by_card_type": _summed(pooled_cube, ["tanggal", F.col("card_type_var").alias("card_type"), "gate_in_boo"]),
-        "by_route": route_report_from_cube(bus_cube, c.assignments, c.routes),
+        "by_route": route_report_from_cube(bus_cube, assignments, routes),
         "by_tarif": _summed(pooled_cube, ["tanggal", F.col("fare_int").alias("tarif"), "gate_in_boo"]),
     }
 
