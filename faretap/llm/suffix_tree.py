@@ -1,16 +1,20 @@
 """Language-model scores of documents by a probabilistic suffix tree over words.
 
-The tree predicts the next word from the longest known suffix of up to three
-words.  Its symbols are the most frequent words, the end of a text, and one
-for any other word.  A longer context is kept only if the words after it
-diverge from those after its parent by more than chance, and its distribution
-is smoothed with the parent's.  As the symbols are few, every state fits one
-table, and scoring is a lookup per word.
-
-Within "any other word", a word has its share of the corpus, less a discount;
-the discounts are the chance of a word that the corpus lacks.  These counts
-grow with the corpus.  Frequent words, of which there are at most
-``FREQUENT``, go to every task; all others are joined.
+A context is a run of up to ``DEPTH`` words.  It joins the tree if the corpus
+holds it ``LEAST`` times and the words after it diverge from those after its
+shorter suffix by more than chance.  A state's distribution is smoothed with
+its suffix's, and a word is scored in the longest state that ends before it.
+Contexts are counted depth by depth into stored tables, so their number grows
+with the corpus.
+
+Words stand for themselves in the tree if they, too, occur ``LEAST`` times;
+all others are one symbol there, within which each has its share of the corpus.
+At the root a word has its count less a discount, and the discounts are the
+chance of a word that the corpus lacks.
+
+Tasks get two things of fixed size: a bit table that tells which hashes are
+worth looking up, and the values of frequent keys, of which there are at most
+``FREQUENT``.  All other values are joined.
 
 ``base_score`` is a model of single words with add-one smoothing, over the
 same vocabulary, to compare with.
@@ -19,53 +23,98 @@ same vocabulary, to compare with.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretap.llm.arrow_text import hashed_words, utf8
+from faretap.llm.arrow_text import hashed_words, mix, utf8
 from faretap.llm.tables import fold, saved, text_or_empty
 from faretap.sources.tables import read_table
 
-SYMBOLS = 48
-END, OTHER = 0, 1
+#: Words of the longest context, and how often the corpus must hold a context or a word of its own.
 DEPTH = 3
+LEAST = 400
 #: Gain in log-likelihood that a longer context must bring for each distinct next symbol.
 DIVERGENCE = 2.0
 SMOOTHING = 4.0
-#: Taken from the count of each word outside the tree, for unseen words.
+#: Taken from the count of each word, for unseen words.
 DISCOUNT = 0.75
-#: No more words than this can each make up a FREQUENT-th of the corpus.
+#: No more keys than this can each make up a FREQUENT-th of the corpus.
 FREQUENT = 1_000_000
+#: A hash's place in a bit table is given by this many of its bits.
+BITS = 27
+#: Places whose bits one row of an aggregation holds.
+BLOCK = 1 << 15
+#: Texts that are scored at a time.
+TEXTS = 1000
+END, OTHER = np.uint64(1), np.uint64(0)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _place(key: str) -> Column:
+    return F.shiftrightunsigned(F.col(key), 64 - BITS)
+
+
+def bit_table(keys: DataFrame) -> np.ndarray:
+    """One bit for each place, set where a hash of the column ``key`` falls; 16 MB, however many there are."""
+    blocks = keys.select(_place("key").alias("place")).groupBy(F.floor(F.col("place") / BLOCK).alias("block"))
+    out = np.zeros((1 << BITS) // 8, dtype=np.uint8)
+    for row in blocks.agg(F.bitmap_construct_agg(F.col("place") % BLOCK).alias("bits")).toLocalIterator():
+        out[row["block"] * BLOCK // 8 :][: BLOCK // 8] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+@dataclass
+class Values:
+    """Values of sorted keys."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Values:
+        """From columns ``key`` and ``value``."""
+        table = rows.select("key", "value").toArrow()
+        keys, values = table.column("key").to_numpy().view(np.uint64), table.column("value").to_numpy()
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are among the keys, and the values of those."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), dtype=bool), np.zeros(0)
+        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        known = self.keys[place] == hashes
+        return known, self.values[place[known]]
 
 
 @dataclass
 class Corpus:
-    """What scoring needs of the training texts; ``frequent`` is sorted and lines up with the next two."""
+    """What scoring needs of the training texts, all of bounded size."""
 
     tokens: int
     distinct: int
     documents: int
-    frequent: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    states: np.ndarray
+    words: Values
+    #: For each depth, where the contexts of that many words are.
+    contexts: list[np.ndarray] = field(default_factory=list)
+    gains: Values | None = None
+    other_gains: np.ndarray | None = None
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: whether it is frequent, its place among those, and its symbol."""
-        place = np.searchsorted(self.frequent, hashes)
-        known = np.append(self.frequent, 0)[place] == hashes
-        return known, place, np.where(known, np.append(self.symbols, OTHER)[place], OTHER)
 
-    @property
-    def others(self) -> tuple[float, float]:
-        """Occurrences of words outside the tree, and the log10 chance that such a word is unseen."""
-        inside = self.symbols != OTHER
-        occurrences = self.tokens - self.documents - self.counts[inside].sum() + 1.0
-        return occurrences, float(np.log10((DISCOUNT * (self.distinct - inside.sum()) + 1) / occurrences))
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``TEXTS`` at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.slice(at, TEXTS)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,63 +123,91 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
-def transitions(owners: np.ndarray, symbols: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each (context, next symbol), ends included, and the text that each belongs to."""
-    lengths = np.bincount(owners, minlength=texts)
-    line = np.full(len(symbols) + DEPTH * (texts + 1), END, dtype=np.int64)
-    line[np.arange(len(symbols)) + DEPTH * (owners + 1)] = symbols
-    codes = np.zeros(len(line) - DEPTH, dtype=np.int64)
-    for k in range(DEPTH + 1):
-        codes = codes * SYMBOLS + line[k : len(line) - DEPTH + k]
-    holders = np.repeat(np.arange(texts), lengths + 1)
-    return codes[np.arange(len(holders)) + (DEPTH - 1) * holders], holders
-
-
-def build_states(counts: np.ndarray) -> np.ndarray:
-    """log10 P(next | context) for every context, from counts of shape (SYMBOLS,) * (DEPTH + 1)."""
-    totals = counts.reshape(-1, SYMBOLS).sum(axis=0, dtype=np.float64)
-    chances = (totals + 1) / (totals.sum() + SYMBOLS)
-    for depth in range(1, DEPTH + 1):
-        seen = counts.reshape((-1,) + (SYMBOLS,) * (depth + 1)).sum(axis=0, dtype=np.float32)
-        longer = (seen + SMOOTHING * chances) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
-        gain = (seen * np.log(longer / chances)).sum(axis=-1, keepdims=True)
-        chances = np.where(gain > DIVERGENCE * (seen > 0).sum(axis=-1, keepdims=True), longer, chances).astype(np.float32)
-    return np.log10(chances).ravel()
-
-
-def learn(texts: DataFrame) -> tuple[Corpus, DataFrame]:
-    """The model of a column ``text`` without nulls, and the stored counts (key, n) of its words."""
+def symbols(owners: np.ndarray, hashes: np.ndarray, texts: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in a line, with an end before and after each, and the text that each belongs to."""
+    line = np.full(len(hashes) + texts + 1, END)
+    line[np.arange(len(hashes)) + owners + 1] = np.where(marked(own, hashes), hashes, OTHER)
+    return line, np.concatenate([[-1], np.repeat(np.arange(texts), np.bincount(owners, minlength=texts) + 1)])
+
+
+def steps(line: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each depth: places of the line that follow a known context, and the hashes of that context, of the
+    context with the next symbol, and of the same without its first symbol."""
+    run, at = line, np.arange(1, len(line))
+    for depth, known in enumerate(contexts, 1):
+        # ``run`` has the hash of the ``depth`` symbols that end at each place.
+        longer = np.zeros(len(line), dtype=np.uint64)
+        longer[1:] = mix(run[:-1] * _BASE + line[1:] + np.uint64(depth))
+        fits = marked(known, run[at - 1]) & (line[at - 1] != OTHER)
+        if depth > 1:
+            # An end can only be the first symbol of a context.
+            fits &= line[at - 1] != END
+        at = at[fits]
+        yield at, run[at - 1], longer[at], run[at]
+        at, run = at[at < len(line) - 1] + 1, longer
+
+
+def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST) -> tuple[Corpus, DataFrame, DataFrame]:
+    """The model of a column ``text`` without nulls, the stored counts (key, n) of its words, and the tree (key, value).
+
+    The tree has what a context (key: its hash with all bits turned) and a
+    context with a next symbol (key: their hash) add to a token's log10 chance.
+    """
     texts = texts.select("text")
     words = saved(texts.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     documents = texts.count()
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     tokens, distinct = totals["n"] + documents, totals["distinct"] + (documents > 0)
-    top = words.where(F.col("n") * FREQUENT >= tokens).toArrow()
-    keys, counts = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    symbols = np.full(len(keys), OTHER)
-    leading = np.lexsort((keys, -counts))[: SYMBOLS - 2]
-    symbols[leading] = np.arange(2, 2 + len(leading))
-    corpus = Corpus(tokens, distinct, documents, keys, counts, symbols, np.zeros(0))
-
-    def count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SYMBOLS ** (DEPTH + 1), dtype=np.int64)
-        for batch in batches:
-            owners, hashes = hashed_words(*utf8(batch.column("text")))
-            codes, n = np.unique(transitions(owners, corpus.look_up(hashes)[2], len(batch))[0], return_counts=True)
-            seen[codes] += n
-        found = np.flatnonzero(seen)
-        yield pa.record_batch([pa.array(found), pa.array(seen[found])], names=["code", "n"])
+    corpus = Corpus(tokens, distinct, documents, Values.of(words.where(F.col("n") * FREQUENT >= tokens).withColumn("value", F.col("n"))))
+
+    end = words.sparkSession.range(1).select(F.lit(int(END)).cast("long").alias("key"), F.lit(documents).cast("long").alias("n"))
+    frequent = words.union(end).where(F.col("n") >= least)
+    own = bit_table(frequent)
+    corpus.contexts.append(own)
+    # Words that fall on the same place as a frequent one are symbols too.
+    places = frequent.select(_place("key").alias("place")).distinct()
+    single = words.join(places, _place("key") == F.col("place"), "left_semi").union(end)
+    chances = single.select("key", ((F.col("n") - DISCOUNT) / (tokens + 1)).alias("chance"))
+    rest = 1 - (chances.agg(F.sum("chance")).first()[0] or 0.0)
+    chances = chances.union(words.sparkSession.range(1).select(F.lit(int(OTHER)).cast("long"), F.lit(rest)))
+    tree = None
+    for _ in range(depth):
+        known = texts.sparkSession.sparkContext.broadcast((own, corpus.contexts))
 
-    table = texts.mapInArrow(count_transitions, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros((SYMBOLS,) * (DEPTH + 1), dtype=np.float32)
-    seen.flat[table.column("code").to_numpy()] = table.column("n").to_numpy()
-    corpus.states = build_states(seen)
-    return corpus, words
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, contexts = known.value
+            for batch in _few(batches):
+                line, _ = symbols(*hashed_words(*utf8(batch.column("text"))), len(batch), own)
+                for _, context, key, shorter in steps(line, contexts):
+                    pass
+                key, first, n = np.unique(key, return_index=True, return_counts=True)
+                columns = [key.view(np.int64), context[first].view(np.int64), shorter[first].view(np.int64), n]
+                yield pa.record_batch(list(map(pa.array, columns)), names=["key", "context", "shorter", "n"])
 
+        seen = texts.mapInArrow(count, "key long, context long, shorter long, n long").groupBy("key").agg(
+            F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("n").alias("n")
+        )
+        before = chances.select(F.col("key").alias("shorter"), F.col("chance").alias("before"))
+        seen = saved(seen.join(before, "shorter"), "tree-steps")
+        blended = F.col("n") + SMOOTHING * F.col("before")
+        states = seen.groupBy("context").agg(
+            F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum(F.col("n") * F.ln(blended / F.col("before"))).alias("fit")
+        )
+        gain = F.col("fit") - F.col("total") * F.ln(F.col("total") + SMOOTHING)
+        states = saved(states.where(gain > DIVERGENCE * F.col("kinds")).select("context", "total"), "tree-states")
+        unseen = F.log10(SMOOTHING / (F.col("total") + SMOOTHING))
+        placed = seen.join(states, "context", "left").withColumn("chance", F.coalesce(blended / (F.col("total") + SMOOTHING), F.col("before")))
+        chances = saved(placed.select("key", "chance", "n", (F.log10(F.col("chance") / F.col("before")) - unseen).alias("value")), "tree-chances")
+        added = chances.where("value is not null").select("key", "value", "n").union(states.select(F.bitwise_not("context"), unseen, "total"))
+        tree = added if tree is None else tree.union(added)
+        corpus.contexts.append(bit_table(chances.where(F.col("n") >= least)))
+    corpus.contexts.pop()
+    common = F.col("n") * FREQUENT >= tokens
+    corpus.gains, corpus.other_gains = Values.of(tree.where(common)), bit_table(tree.where(~common))
+    return corpus, words, tree.where(~common).select("key", "value")
 
-def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame) -> DataFrame:
+
+def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame, tree: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of each row.
 
     Tokens are words with A to Z lower-cased and one end per text.  ``score``
@@ -139,49 +216,62 @@ def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame) -> DataFrame:
     end.  Rows that repeat score alike; only doc_id and text are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(corpus)
-    others, unseen = corpus.others
+    whole = corpus.tokens + 1.0
+    unseen = float(np.log10((DISCOUNT * corpus.distinct + 1) / whole))
+    last = float(np.log10((corpus.documents - DISCOUNT) / whole)) if corpus.documents else unseen
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        base_logs = np.log10(model.counts + 1.0)
-        share_logs = np.where(model.symbols == OTHER, np.log10((model.counts - DISCOUNT) / others), 0.0)
-        for batch in batches:
+        for batch in _few(batches):
             owners, hashes = hashed_words(*utf8(batch.column("text")))
             n = len(batch)
-            known, place, symbols = model.look_up(hashes)
-            codes, holders = transitions(owners, symbols, n)
-            logs = np.bincount(holders, model.states[codes], minlength=n)
-            place, holder = place[known], owners[known]
-            rare = np.concatenate([[0], np.cumsum(np.bincount(owners[~known], minlength=n))]).astype(np.int32)
+            known, counts = model.words.look_up(hashes)
+            line, holders = symbols(owners, hashes, n, model.contexts[0])
+            logs = np.bincount(owners[known], np.log10((counts - DISCOUNT) / whole), minlength=n).astype(float)
+            open_keys, open_owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for at, context, key, _ in steps(line, model.contexts):
+                for wanted in (~context, key):
+                    found, values = model.gains.look_up(wanted)
+                    logs += np.bincount(holders[at[found]], values, minlength=n)
+                    left = ~found & marked(model.other_gains, wanted)
+                    open_keys.append(wanted[left])
+                    open_owners.append(holders[at[left]])
+            open_keys, open_owners = np.concatenate(open_keys), np.concatenate(open_owners)
+            open_keys = open_keys[np.argsort(open_owners, kind="stable")]
+
+            def lists(keys: np.ndarray, owners: np.ndarray) -> pa.Array:
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=n))]).astype(np.int32)
+                return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))
+
             columns = [
                 batch.column("row"), batch.column("doc_id"),
-                pa.array(np.bincount(owners, minlength=n) + 1), pa.array(np.bincount(holder, minlength=n)),
-                pa.array(np.bincount(holder, base_logs[place], minlength=n).astype(float)),
-                pa.array(logs + np.bincount(holder, share_logs[place], minlength=n)),
-                pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))),
+                pa.array(np.bincount(owners, minlength=n) + 1), pa.array(np.bincount(owners[known], minlength=n)),
+                pa.array(np.bincount(owners[known], np.log10(counts + 1.0), minlength=n).astype(float)), pa.array(logs),
+                lists(hashes[~known], owners[~known]), lists(open_keys, open_owners),
             ]
-            yield pa.record_batch(columns, names=["row", "doc_id", "n_tokens", "known", "base", "logs", "rare"])
+            yield pa.record_batch(columns, names=["row", "doc_id", "n_tokens", "known", "base", "logs", "rare", "steps"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, n_tokens long, known long, base double, logs double, rare array<long>"
+    schema = f"row long, doc_id {kind}, n_tokens long, known long, base double, logs double, rare array<long>, steps array<long>"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_or_empty().alias("text"))
     scored = saved(rows.mapInArrow(score, schema), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base"),
-        F.sum(F.log10((F.col("n") - DISCOUNT) / others)).alias("rare_logs"),
+        F.sum(F.log10((F.col("n") - DISCOUNT) / whole)).alias("rare_logs"),
     )
+    more = scored.select("row", F.explode("steps").alias("key")).join(tree, "key").groupBy("row").agg(F.sum("value").alias("more_logs"))
     end = float(np.log10(corpus.documents + 1.0))
     each = float(np.log10(corpus.tokens + corpus.distinct + 1.0))
     nothing = F.lit(0.0)
     rare_known = F.coalesce("rare_known", F.lit(0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(more, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("known") + rare_known + F.lit(int(corpus.documents > 0))).alias("n_known"),
         F.lit(corpus.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", nothing) + end - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("logs") + F.coalesce("rare_logs", nothing) + (F.size("rare") - rare_known) * unseen).alias("score"),
+        (F.col("logs") + F.coalesce("rare_logs", nothing) + F.coalesce("more_logs", nothing) + (F.size("rare") - rare_known) * unseen + last).alias("score"),
     )
 
 
@@ -189,5 +279,5 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents; a seventh of the documents is held out of training."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = fold("doc_id", 7) == 2
-    corpus, words = learn(docs.where(~held_out).select(text_or_empty().alias("text")))
-    return score_texts(docs, corpus, words).withColumn("held_out", held_out)
+    model = learn(docs.where(~held_out).select(text_or_empty().alias("text")))
+    return score_texts(docs, *model).withColumn("held_out", held_out)

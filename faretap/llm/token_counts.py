@@ -8,7 +8,7 @@ other way round.  If the overlap holds no such place, it is widened.
 
 Tokens come from tiktoken with ranks read from the tokenizer's own JSON file.
 It gives the same tokens as the ``tokenizers`` library in a third of the
-time.
+time, but gives up on very long runs of blanks; those texts go to that library.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from faretap.llm.tables import text_or_empty
 from faretap.sources.tables import read_table
@@ -56,13 +57,23 @@ def load_encoding(content: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), sizes
 
 
+@lru_cache(maxsize=4)
+def load_tokenizer(content: str) -> Tokenizer:
+    return Tokenizer.from_str(content)
+
+
 class TokenCounter:
     def __init__(self, content: str, chunk: int = CHUNK, overlap: int = OVERLAP):
+        self.content = content
         self.encoding, self.sizes = load_encoding(content)
         self.chunk, self.overlap = chunk, overlap
 
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+        try:
+            return self.encoding.encode(text, allowed_special="all")
+        except ValueError:
+            # The split pattern's matcher keeps a stack that long runs of blanks exceed.
+            return load_tokenizer(self.content).encode(text, add_special_tokens=False).ids
 
     def boundaries(self, text: str) -> np.ndarray:
         """Byte offsets at which the tokens of ``text`` end."""

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from faretap.llm import suffix_tree
-from faretap.llm.suffix_tree import DEPTH, SYMBOLS, build_states, document_scores, learn, score_texts
+from faretap.llm.suffix_tree import DISCOUNT, DIVERGENCE, SMOOTHING, bit_table, document_scores, learn, marked, score_texts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -31,10 +32,81 @@ def test_word_model_and_held_out_gain(spark, odd, texts, monkeypatch, frequent):
     assert gain > 0
 
 
-def test_states_are_distributions():
-    counts = np.random.default_rng(1).poisson(0.02, (SYMBOLS,) * (DEPTH + 1)).astype(np.float32)
-    sums = (10.0 ** build_states(counts).reshape(-1, SYMBOLS)).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+def plain_tree(train, depth, least):
+    """A function from a text to its log10 probability, from dictionaries of all contexts."""
+    lines = [tokens(t) for t in train]
+    counts = Counter(w for line in lines for w in line)
+    total = sum(counts.values()) + 1
+    known = {w for w, n in counts.items() if n >= least} | {None}
+
+    def line_of(words):
+        return [None, *[w if w in known else "other" for w in words]]
+
+    def root(symbol):
+        if symbol != "other":
+            return (counts[symbol] - DISCOUNT) / total
+        return 1 - sum(counts[w] - DISCOUNT for w in known) / total
+
+    runs = Counter(tuple(line[i : i + k]) for line in map(line_of, lines) for k in range(1, depth + 2) for i in range(len(line) - k + 1))
+    runs[(None,)] = len(lines)
+    following = {}
+    for run, n in runs.items():
+        if len(run) > 1 and "other" not in run[:-1] and runs[run[:-1]] >= least:
+            following.setdefault(run[:-1], {})[run[-1]] = n
+    kept = {}
+
+    def chance(context, symbol):
+        if not context:
+            return root(symbol)
+        shorter = chance(context[1:], symbol)
+        if context not in kept:
+            return shorter
+        return (kept[context].get(symbol, 0) + SMOOTHING * shorter) / (sum(kept[context].values()) + SMOOTHING)
+
+    for context, seen in sorted(following.items(), key=lambda c: len(c[0])):
+        size = sum(seen.values())
+        gain = sum(n * math.log((n + SMOOTHING * p) / (size + SMOOTHING) / p) for s, n in seen.items() for p in [chance(context[1:], s)])
+        if gain > DIVERGENCE * len(seen):
+            kept[context] = seen
+
+    def score(text):
+        words = tokens(text)
+        line, out = line_of(words), 0.0
+        for i, word in enumerate(words, 1):
+            own = (counts[word] - DISCOUNT) / total if word in counts else (DISCOUNT * len(counts) + 1) / total
+            out += math.log10(own * chance(tuple(line[max(0, i - depth) : i]), line[i]) / root(line[i]))
+        return out
+
+    return score, kept
+
+
+@pytest.mark.parametrize("frequent", [1_000_000, 20])
+def test_scores_equal_a_plain_tree(spark, monkeypatch, frequent):
+    """The texts are made up, with words that depend on the two before."""
+    monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
+    rng = random.Random(2)
+
+    def made_up():
+        words = ["a", "b"]
+        for _ in range(rng.randrange(30)):
+            words.append(rng.choice("abcdefgh") if rng.random() < 0.3 else "abcdefgh"[(ord(words[-1][0]) + 3 * ord(words[-2][0])) % 8])
+        return " ".join(words + ([f"rare{rng.randrange(40)}"] if rng.random() < 0.5 else []))
+
+    train, other = [made_up() for _ in range(300)], [made_up() for _ in range(60)] + ["", "zz a b", "rare1 rare99 a"]
+    score, kept = plain_tree(train, 3, 12)
+    assert {len(c) for c in kept} == {1, 2, 3}
+    model = learn(spark.createDataFrame([(t,) for t in train], "text string"), depth=3, least=12)
+    found = score_texts(spark.createDataFrame(list(enumerate(other)), "doc_id long, text string"), *model).collect()
+    for r in found:
+        assert math.isclose(r["score"], score(other[r["doc_id"]]), rel_tol=1e-9), other[r["doc_id"]]
+    swapped = spark.createDataFrame([(1, "a b c d e f g h"), (2, "h f b d a g c e")], "doc_id long, text string")
+    assert len({r["score"] for r in score_texts(swapped, *model).collect()}) == 2
+
+
+def test_bit_table(spark):
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 3000)
+    bits = bit_table(spark.createDataFrame([(int(k),) for k in keys[:2000]], "key long"))
+    assert marked(bits, keys[:2000].view(np.uint64)).all() and marked(bits, keys[2000:].view(np.uint64)).mean() < 0.01
 
 
 def test_odd_texts(spark):

@@ -38,3 +38,9 @@ def test_odd_rows(spark):
     got = sorted([(r["doc_id"] or 0, r["n_tokens"]) for r in count_tokens(docs, PATH).collect()])
     assert got == [(0, 1), (1, 0), (2, 0), (3, 1), (3, 1)]
     assert count_tokens(docs.limit(0), PATH).collect() == []
+
+
+def test_long_runs_of_blanks(library):
+    counter = TokenCounter(open(PATH, encoding="utf-8").read())
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "word " * 20_000 + " \t\n" * 500_000 + "end"):
+        assert counter.count(text) == lengths(library, [text])[0]
