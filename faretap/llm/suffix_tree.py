@@ -45,7 +45,7 @@ DISCOUNT = 0.75
 #: No more keys than this can each make up a FREQUENT-th of the corpus.
 FREQUENT = 1_000_000
 #: A hash's place in a bit table is given by this many of its bits.
-BITS = 27
+BITS = 24
 #: Places whose bits one row of an aggregation holds.
 BLOCK = 1 << 15
 #: Texts that are scored at a time.
@@ -59,7 +59,7 @@ def _place(key: str) -> Column:
 
 
 def bit_table(keys: DataFrame) -> np.ndarray:
-    """One bit for each place, set where a hash of the column ``key`` falls; 16 MB, however many there are."""
+    """One bit for each place, set where a hash of the column ``key`` falls; 2 MB, however many there are."""
     blocks = keys.select(_place("key").alias("place")).groupBy(F.floor(F.col("place") / BLOCK).alias("block"))
     out = np.zeros((1 << BITS) // 8, dtype=np.uint8)
     for row in blocks.agg(F.bitmap_construct_agg(F.col("place") % BLOCK).alias("bits")).toLocalIterator():
