@@ -37,6 +37,8 @@ from faretap.sources.tables import read_table
 #: Words of the longest context, and how often the corpus must hold a context or a word of its own.
 DEPTH = 3
 LEAST = 400
+#: What follows a context less often than this is left to the context's suffix.
+RARE = 10
 #: Gain in log-likelihood that a longer context must bring for each distinct next symbol.
 DIVERGENCE = 2.0
 SMOOTHING = 4.0
@@ -147,7 +149,7 @@ def steps(line: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.nda
         at, run = at[at < len(line) - 1] + 1, longer
 
 
-def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST) -> tuple[Corpus, DataFrame, DataFrame]:
+def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int = RARE) -> tuple[Corpus, DataFrame, DataFrame]:
     """The model of a column ``text`` without nulls, the stored counts (key, n) of its words, and the tree (key, value).
 
     The tree has what a context (key: its hash with all bits turned) and a
@@ -188,17 +190,18 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST) -> tuple[Cor
             F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("n").alias("n")
         )
         before = chances.select(F.col("key").alias("shorter"), F.col("chance").alias("before"))
-        seen = saved(seen.join(before, "shorter"), "tree-steps")
-        blended = F.col("n") + SMOOTHING * F.col("before")
-        states = seen.groupBy("context").agg(
-            F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum(F.col("n") * F.ln(blended / F.col("before"))).alias("fit")
-        )
-        gain = F.col("fit") - F.col("total") * F.ln(F.col("total") + SMOOTHING)
-        states = saved(states.where(gain > DIVERGENCE * F.col("kinds")).select("context", "total"), "tree-states")
-        unseen = F.log10(SMOOTHING / (F.col("total") + SMOOTHING))
-        placed = seen.join(states, "context", "left").withColumn("chance", F.coalesce(blended / (F.col("total") + SMOOTHING), F.col("before")))
-        chances = saved(placed.select("key", "chance", "n", (F.log10(F.col("chance") / F.col("before")) - unseen).alias("value")), "tree-chances")
-        added = chances.where("value is not null").select("key", "value", "n").union(states.select(F.bitwise_not("context"), unseen, "total"))
+        seen = saved(seen, "tree-steps")
+        left = F.sum(F.when(F.col("n") < rare, F.col("n")).otherwise(0)) + SMOOTHING
+        sizes = seen.groupBy("context").agg((F.sum("n") + SMOOTHING).alias("whole"), left.alias("left"))
+        often = seen.where(F.col("n") >= rare).join(before, "shorter").join(sizes, "context")
+        blended = (F.col("n") + F.col("left") * F.col("before")) / F.col("whole")
+        unseen = F.col("left") / F.col("whole")
+        states = often.groupBy("context", "whole", "left").agg(F.count("*").alias("kinds"), F.sum(F.col("n") * F.ln(blended / F.col("before"))).alias("fit"))
+        gain = F.col("fit") + (F.col("left") - SMOOTHING) * F.ln(unseen)
+        states = saved(states.where(gain > DIVERGENCE * F.col("kinds")).select("context", "whole", "left"), "tree-states")
+        placed = often.drop("whole", "left").join(states, "context", "left").withColumn("chance", F.coalesce(blended, F.col("before")))
+        chances = saved(placed.select("key", "chance", "n", F.log10(F.col("chance") / F.col("before") / unseen).alias("value")), "tree-chances")
+        added = chances.where("value is not null").select("key", "value", "n").union(states.select(F.bitwise_not("context"), F.log10(unseen), F.col("whole").cast("long")))
         tree = added if tree is None else tree.union(added)
         corpus.contexts.append(bit_table(chances.where(F.col("n") >= least)))
     corpus.contexts.pop()

@@ -32,7 +32,7 @@ def test_word_model_and_held_out_gain(spark, odd, texts, monkeypatch, frequent):
     assert gain > 0
 
 
-def plain_tree(train, depth, least):
+def plain_tree(train, depth, least, rare):
     """A function from a text to its log10 probability, from dictionaries of all contexts."""
     lines = [tokens(t) for t in train]
     counts = Counter(w for line in lines for w in line)
@@ -61,12 +61,16 @@ def plain_tree(train, depth, least):
         shorter = chance(context[1:], symbol)
         if context not in kept:
             return shorter
-        return (kept[context].get(symbol, 0) + SMOOTHING * shorter) / (sum(kept[context].values()) + SMOOTHING)
+        return blend(kept[context], symbol, shorter)
+
+    def blend(seen, symbol, shorter):
+        left = SMOOTHING + sum(n for n in seen.values() if n < rare)
+        n = seen.get(symbol, 0)
+        return ((n if n >= rare else 0) + left * shorter) / (sum(seen.values()) + SMOOTHING)
 
     for context, seen in sorted(following.items(), key=lambda c: len(c[0])):
-        size = sum(seen.values())
-        gain = sum(n * math.log((n + SMOOTHING * p) / (size + SMOOTHING) / p) for s, n in seen.items() for p in [chance(context[1:], s)])
-        if gain > DIVERGENCE * len(seen):
+        gain = sum(n * math.log(blend(seen, s, p) / p) for s, n in seen.items() for p in [chance(context[1:], s)])
+        if gain > DIVERGENCE * sum(n >= rare for n in seen.values()) and max(seen.values()) >= rare:
             kept[context] = seen
 
     def score(text):
@@ -93,9 +97,9 @@ def test_scores_equal_a_plain_tree(spark, monkeypatch, frequent):
         return " ".join(words + ([f"rare{rng.randrange(40)}"] if rng.random() < 0.5 else []))
 
     train, other = [made_up() for _ in range(300)], [made_up() for _ in range(60)] + ["", "zz a b", "rare1 rare99 a"]
-    score, kept = plain_tree(train, 3, 12)
+    score, kept = plain_tree(train, 3, 12, 3)
     assert {len(c) for c in kept} == {1, 2, 3}
-    model = learn(spark.createDataFrame([(t,) for t in train], "text string"), depth=3, least=12)
+    model = learn(spark.createDataFrame([(t,) for t in train], "text string"), depth=3, least=12, rare=3)
     found = score_texts(spark.createDataFrame(list(enumerate(other)), "doc_id long, text string"), *model).collect()
     for r in found:
         assert math.isclose(r["score"], score(other[r["doc_id"]]), rel_tol=1e-9), other[r["doc_id"]]
