@@ -13,8 +13,8 @@ At the root a word has its count less a discount, and the discounts are the
 chance of a word that the corpus lacks.
 
 Tasks get two things of fixed size: a bit table that tells which hashes are
-worth looking up, and the values of frequent keys, of which there are at most
-``FREQUENT``.  All other values are joined.
+worth looking up, and the values of frequent keys, whose number ``FREQUENT`` and
+``FREQUENT_STEPS`` bound.  All other values are joined.
 
 ``base_score`` is a model of single words with add-one smoothing, over the
 same vocabulary, to compare with.
@@ -46,6 +46,8 @@ SMOOTHING = 4.0
 DISCOUNT = 0.75
 #: No more keys than this can each make up a FREQUENT-th of the corpus.
 FREQUENT = 1_000_000
+#: The same for the steps of the tree, of which there are up to two for each depth and token.
+FREQUENT_STEPS = 4_000_000
 #: A hash's place in a bit table is given by this many of its bits.
 BITS = 24
 #: Places whose bits one row of an aggregation holds.
@@ -205,7 +207,7 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int =
         tree = added if tree is None else tree.union(added)
         corpus.contexts.append(bit_table(chances.where(F.col("n") >= least)))
     corpus.contexts.pop()
-    common = F.col("n") * FREQUENT >= tokens
+    common = F.col("n") * FREQUENT_STEPS >= tokens
     corpus.gains, corpus.other_gains = Values.of(tree.where(common)), bit_table(tree.where(~common))
     return corpus, words, tree.where(~common).select("key", "value")
 

@@ -88,6 +88,7 @@ def plain_tree(train, depth, least, rare):
 def test_scores_equal_a_plain_tree(spark, monkeypatch, frequent):
     """The texts are made up, with words that depend on the two before."""
     monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
+    monkeypatch.setattr(suffix_tree, "FREQUENT_STEPS", frequent)
     rng = random.Random(2)
 
     def made_up():
