@@ -35,6 +35,8 @@ BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters that are encoded at a time, and texts whose links are counted at a time.
 PIECE = 100_000
 TEXTS = 1000
+#: Texts whose distinct words are aligned together; their results are held in memory.
+TOGETHER = 4 * TEXTS
 CUT = re.compile(r"(?<=[!-~]) (?=[!-~])")
 #: No more pairs than this can each make up a COMMON-th of all links.
 COMMON = 200_000
@@ -179,7 +181,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, piece: int = PIE
         aligner = Aligner(*files.value, piece)
         names = [field.split()[0] for field in FOUND.split(", ")][1:]
         kinds = [*[pa.int64()] * 4, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-        for batch in batches:
+        for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, len(b), TOGETHER)):
             for i, columns in enumerate(aligner.align(batch.column("text").to_pylist())):
                 part = batch.slice(i * TEXTS, TEXTS)
                 found = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
