@@ -29,12 +29,12 @@ def _placed_in_time(taps: DataFrame) -> DataFrame:
     return taps.where(known).withColumn("t_us", epoch_micros("waktu_transaksi"))
 
 
-def alighting_points(taps: DataFrame) -> DataFrame:
+def alighting_points(taps: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Where the rider of each bus boarding got off, from pooled clean taps with ``source``.
 
     A rider gets off where the card's next tap of the day is made; after the
     last tap of the day, where its first tap of the day was made, as people
-    return to where they set out.
+    return to where they set out.  Columns of the boarding named in ``extra`` are kept.
     """
     line = neighbour(
         _placed_in_time(taps), ["card_number_var", "tanggal"], "t_us", ORDER, [LATITUDE, LONGITUDE], MICROS_PER_HOUR,
@@ -48,6 +48,7 @@ def alighting_points(taps: DataFrame) -> DataFrame:
     return boardings.select(
         "uuid", "card_number_var", "tanggal", "rule",
         F.when(usable, F.col("place")[LATITUDE]).alias("latitude"), F.when(usable, F.col("place")[LONGITUDE]).alias("longitude"),
+        *(extra or []),
     )
 
 

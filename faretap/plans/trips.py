@@ -22,10 +22,14 @@ TRANSFER_MINUTES = 60
 SESSION_GAP_MINUTES = 30
 
 
-def trips_of(shelter_clean: DataFrame, max_minutes: int = TRIP_MINUTES) -> DataFrame:
-    """Entry-exit pairs of clean shelter taps (see the module docstring)."""
+def trips_of(shelter_clean: DataFrame, max_minutes: int = TRIP_MINUTES, extra: list[str] | None = None) -> DataFrame:
+    """Entry-exit pairs of clean shelter taps (see the module docstring).
+
+    Columns named in ``extra`` are added as ``entry_...`` and ``exit_...``.
+    """
+    extra = extra or []
     taps = shelter_clean.where(F.col("card_number_var").isNotNull() & F.col("waktu_transaksi").isNotNull()).select(
-        "uuid", "card_number_var", "waktu_transaksi", "gate_in_boo", "shelter_name_var",
+        "uuid", "card_number_var", "waktu_transaksi", "gate_in_boo", "shelter_name_var", *extra,
         epoch_micros("waktu_transaksi").alias("t_us"),
     )
     with_next = next_within(
@@ -33,7 +37,7 @@ def trips_of(shelter_clean: DataFrame, max_minutes: int = TRIP_MINUTES) -> DataF
         key=["card_number_var"],
         t_us="t_us",
         tie=["uuid"],
-        payload=["waktu_transaksi", "gate_in_boo", "shelter_name_var"],
+        payload=["waktu_transaksi", "gate_in_boo", "shelter_name_var", *extra],
         horizon_us=max_minutes * MICROS_PER_MINUTE,
     )
     trips = with_next.where(F.col("gate_in_boo") & (F.col("next.gate_in_boo") == F.lit(False)))
@@ -48,6 +52,8 @@ def trips_of(shelter_clean: DataFrame, max_minutes: int = TRIP_MINUTES) -> DataF
         (micros_between("waktu_transaksi", F.col("next.waktu_transaksi")) / F.lit(float(MICROS_PER_MINUTE))).alias(
             "minutes"
         ),
+        *[F.col(c).alias(f"entry_{c}") for c in extra],
+        *[F.col("next")[c].alias(f"exit_{c}") for c in extra],
     )
 
 
