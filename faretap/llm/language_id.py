@@ -118,7 +118,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     share = F.lit(0.0)
     for name in languages:
         share = F.when(F.col("lang") == name, F.lit(sample / len(languages) / counts[name])).otherwise(share)
-    place = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) / (1 << 30)
+    # From 0 to 1 for about ``sample`` rows, equally many of each language.
+    place = (F.xxhash64("text", "lang") / 2.0**64 + 0.5) / share
     number = {name: i for i, name in enumerate(languages)}
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
                 names=["lang", "place", "found", "value"],
             )
 
-    chosen = labelled.withColumn("place", place).where(F.col("place") < share)
+    # Copies of a text share its place and count once, so no text can fill the sample.
+    chosen = labelled.withColumn("place", place).where("place < 1.1").dropDuplicates(["lang", "place"]).orderBy("place").limit(sample)
     table = chosen.mapInArrow(featured, "lang string, place double, found array<int>, value array<float>").toArrow().sort_by("place")
     rows = [
         (f.values.to_numpy(), v.values.to_numpy(), number[name.as_py()])

@@ -1,8 +1,8 @@
 """Document quality from heuristics that vote and a linear scorer that learns from them.
 
-Simple labellers each call a text good, bad, or abstain.  How reliable they
-are is not known, so expectation-maximisation estimates it from how they
-agree over the whole corpus; it needs only the number of documents per
+Simple labellers each call a text good, bad, or abstain, and often disagree.
+How reliable they are is not known, so expectation-maximisation estimates it
+from their votes over the whole corpus; it needs only the number of documents per
 pattern of votes.  The posterior of each pattern labels a bounded sample, on
 which a hashed linear scorer is trained.  The scorer then judges every text.
 """
@@ -20,7 +20,7 @@ from faretap.llm.char_features import SIZE, ngram_counts
 from faretap.llm.tables import text_or_empty
 from faretap.sources.tables import read_table
 
-#: Rows that the scorer is fitted on.
+#: The scorer is fitted on at most this many different texts.
 SAMPLE = 8_000
 GOOD, BAD, NONE = "+", "-", "."
 #: Words among which repeats are counted.
@@ -60,40 +60,42 @@ def measures(text: str) -> dict[str, float]:
     }
 
 
-#: Each labeller knows one kind of junk: a measure, and the value from which it calls a text bad.
+#: Each labeller judges one measure, and calls a text bad from this value.
 LABELLERS = {
     "symbols": 0.06, "capitals": 0.4, "separators": 0.15, "repeats": 0.2,
     "shouts": 0.3, "longest": 0.6, "sameness": 0.75, "marks": 0.15,
 }
-#: One more labeller calls a text good if every measure is below this share of its limit.
-PLAIN = 0.8
+#: Up to this share of that value it calls the text good; in between it abstains.
+CLEAR = 0.25
 
 
 def votes(shares: dict[str, float]) -> str:
     """One letter per labeller."""
-    cast = [BAD if shares[name] >= limit else NONE for name, limit in LABELLERS.items()]
-    plain = all(shares[name] <= PLAIN * limit for name, limit in LABELLERS.items())
-    return "".join(cast) + (GOOD if plain else NONE)
+    return "".join(BAD if shares[n] >= limit else GOOD if shares[n] <= CLEAR * limit else NONE for n, limit in LABELLERS.items())
 
 
-def label_posteriors(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
-    """P(good) of each pattern of votes, with labeller accuracies by expectation-maximisation.
+def label_posteriors(patterns: dict[str, int], rounds: int = 100) -> tuple[dict[str, float], np.ndarray]:
+    """P(good) of each pattern of votes, and how labellers vote, by expectation-maximisation.
 
-    A labeller's accuracy is the chance that a vote it casts is right;
-    abstaining says nothing.  All start at 0.8 and count as independent.
+    The second result has P(vote is good) of each labeller that votes, for good
+    texts in its first row and for bad texts in its second.  Labellers count as
+    independent, and abstaining says nothing.  At the start they rarely call a
+    good text bad and miss most of the bad ones, as each knows one kind of junk.
     """
-    if not patterns:
-        return {}
     names = sorted(patterns)
-    counts = np.array([patterns[p] for p in names], dtype=float)[:, None]
-    cast = np.array([[(c == GOOD) - (c == BAD) for c in p] for p in names], dtype=float)
-    accuracy = np.full(cast.shape[1], 0.8)
+    start = np.tile([[0.99], [0.8]], (1, len(names[0]) if names else 0))
+    if not names:
+        return {}, start
+    counts = np.array([patterns[p] for p in names], dtype=float)
+    plus, minus = (np.array([[c == vote for c in p] for p in names], dtype=float) for vote in (GOOD, BAD))
+    says_good, share = start, 0.5
     for _ in range(rounds):
-        good = 1 / (1 + np.exp(-cast @ np.log(accuracy / (1 - accuracy))))[:, None]
-        right = np.where(cast > 0, good, 1 - good) * (cast != 0)
-        accuracy = ((counts * right).sum(axis=0) + 8) / ((counts * (cast != 0)).sum(axis=0) + 10)
-        accuracy = np.clip(accuracy, 0.55, 0.99)
-    return dict(zip(names, good[:, 0].tolist()))
+        fits = plus @ np.log(says_good).T + minus @ np.log(1 - says_good).T
+        good = 1 / (1 + np.exp(np.clip(fits[:, 1] - fits[:, 0], -500, 500)) * (1 - share) / share)
+        weights = np.stack([counts * good, counts * (1 - good)])
+        says_good = np.clip((weights @ plus + 2 * start) / (weights @ (plus + minus) + 2), 0.001, 0.999)
+        share = (weights[0].sum() + 1) / (counts.sum() + 2)
+    return dict(zip(names, good.tolist())), says_good
 
 
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -120,10 +122,19 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray, float]], passes: int = 4
     return weights
 
 
+def fitting_texts(texts: DataFrame, total: int, sample: int) -> DataFrame:
+    """At most ``sample`` different texts out of ``total`` rows, in the order of ``place``, a hash.
+
+    Copies of a text share its place and count once, so no text can fill the sample.
+    """
+    placed = texts.where(F.btrim("text") != "").select("text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("place"))
+    return placed.where(F.col("place") < 1.1 * sample / total).dropDuplicates(["place"]).orderBy("place").limit(sample)
+
+
 def document_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """doc_id, votes, posterior, score (0 to 1) and kept (score of 0.5 or more) for each row.
 
-    A null or empty text has nothing to judge: score 0, not kept.  Repeated
+    A null or empty text has nothing to judge: no posterior, score 0, not kept.  Repeated
     rows score alike.  Only doc_id and text are read.
     """
     spark = docs.sparkSession
@@ -135,39 +146,36 @@ def document_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     voted = texts.where(F.btrim("text") != "").select(vote("text").alias("votes"))
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}
-    posteriors = label_posteriors(counts)
+    posteriors, _ = label_posteriors(counts)
     total = max(1, sum(counts.values()))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = texts.where((place < sample / total) & (F.btrim("text") != ""))
+    chosen = fitting_texts(texts, total, sample)
 
     @F.pandas_udf("struct<found:array<long>,value:array<double>,votes:string>")
     def featured(texts: pd.Series) -> pd.DataFrame:
         rows = [(*features(text), votes(measures(text))) for text in texts]
         return pd.DataFrame(rows, columns=["found", "value", "votes"])
 
-    table = chosen.select(place.alias("place"), featured("text").alias("row")).select("place", "row.*").toArrow().sort_by("place")
+    table = chosen.select("place", featured("text").alias("row")).select("place", "row.*").toArrow().sort_by("place")
     rows = [
         (f.values.to_numpy(), v.values.to_numpy(), posteriors.get(p.as_py(), 0.5))
         for f, v, p in zip(table.column("found"), table.column("value"), table.column("votes"))
     ]
-    weights = spark.sparkContext.broadcast(fit_scorer(rows))
+    learned = spark.sparkContext.broadcast((fit_scorer(rows), posteriors))
 
-    @F.pandas_udf("struct<votes:string,score:double>")
+    @F.pandas_udf("struct<votes:string,posterior:double,score:double>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = weights.value
+        known, chances = learned.value
         for batch in batches:
             rows = []
             for text in batch:
                 found, values = features(text)
                 score = 1 / (1 + np.exp(-(values @ known[found] + 0.5 * known[-1]))) if text.strip() else 0.0
-                rows.append((votes(measures(text)), float(score)))
-            yield pd.DataFrame(rows, columns=["votes", "score"])
+                cast = votes(measures(text))
+                rows.append((cast, chances.get(cast) if text.strip() else None, float(score)))
+            yield pd.DataFrame(rows, columns=["votes", "posterior", "score"])
 
-    posterior = F.lit(None).cast("double")
-    if posteriors:
-        posterior = F.create_map(*[F.lit(x) for pair in posteriors.items() for x in pair])[F.col("judged.votes")]
     judged = texts.select("doc_id", judge("text").alias("judged"))
-    return judged.select("doc_id", "judged.votes", posterior.alias("posterior"), "judged.score", (F.col("judged.score") >= 0.5).alias("kept"))
+    return judged.select("doc_id", "judged.*", (F.col("judged.score") >= 0.5).alias("kept"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

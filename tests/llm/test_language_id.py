@@ -23,3 +23,13 @@ def test_odd_texts(spark):
     assert got == sorted([(1, "en"), (1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (None, "en")], key=repr)
     assert train(labelled.where("lang is null")) is None
     assert {r["lang_pred"] for r in predict(docs, None).collect()} == {"und"}
+
+
+def test_copies_of_one_text_count_once(spark):
+    """Made-up texts: a frequent line does not push others out of a small sample."""
+    rows = [("en", f"the weather in town number {i} was fine and the people were out") for i in range(60)]
+    rows += [("de", f"das wetter in der stadt nummer {i} war gut und die leute waren draussen") for i in range(60)]
+    rows += [("en", "the same line again and again")] * 4000
+    model = train(spark.createDataFrame(rows, "lang string, text string"), sample=400)
+    for name, text in (("en", "the people in the town were fine"), ("de", "die leute in der stadt waren gut")):
+        assert model.languages[int(model.probabilities(text).argmax())] == name

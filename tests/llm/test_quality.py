@@ -1,6 +1,7 @@
+import pandas as pd
 from pyspark.sql import functions as F
 
-from faretap.llm.quality import LABELLERS, document_quality, label_posteriors, measures, votes
+from faretap.llm.quality import LABELLERS, document_quality, fitting_texts, label_posteriors, measures, votes
 
 
 def test_agrees_with_labels(spark, sf001):
@@ -14,9 +15,31 @@ def test_agrees_with_labels(spark, sf001):
 def test_posteriors_learn_who_is_right():
     """Made-up votes: two labellers agree, the third is noise."""
     patterns = {"+++": 400, "++-": 380, "--+": 45, "---": 55, "+..": 10, "..-": 5}
-    good = label_posteriors(patterns)
+    good, _ = label_posteriors(patterns)
     assert good["+++"] > 0.9 and good["++-"] > 0.9 and good["--+"] < 0.1 and good["---"] < 0.1 and good["..-"] > 0.3
-    assert label_posteriors({}) == {}
+    assert label_posteriors({})[0] == {}
+
+
+def test_estimated_votes_are_near_those_against_labels(sf001):
+    """Votes of real texts disagree, and the estimate comes close to what the labels say about each labeller."""
+    texts = pd.read_parquet(f"{sf001}/documents.parquet", columns=["doc_id", "text"]).merge(pd.read_parquet(f"{sf001}/labels.parquet"), on="doc_id")
+    texts = texts[texts.text.fillna("").str.strip() != ""]
+    cast = texts.text.map(lambda text: votes(measures(text)))
+    assert cast.map(lambda v: "+" in v and "-" in v).mean() > 0.05
+    _, says_good = label_posteriors(cast.value_counts().to_dict())
+    for row, quality in enumerate((1, 0)):
+        for i, estimate in enumerate(says_good[row]):
+            real = cast[texts.quality == quality].str[i]
+            assert abs((real == "+").sum() / (real != ".").sum() - estimate) < 0.1
+
+
+def test_one_text_cannot_fill_the_sample(spark):
+    """Made-up texts: three hundred lines, and one that stands in three thousand rows."""
+    rows = [(f"An ordinary line about topic {i}.",) for i in range(300)] + [("One line that is everywhere.",)] * 3000
+    texts = spark.createDataFrame(rows, "text string")
+    assert fitting_texts(texts, len(rows), 10_000).count() == 301
+    assert fitting_texts(texts, len(rows), 250).count() < 100
+    assert fitting_texts(texts, 100, 250).count() == 250
 
 
 def test_repeats_count_wherever_they_stand():
