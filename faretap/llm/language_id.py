@@ -131,7 +131,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
             )
 
     # Copies of a text share its place and count once, so no text can fill the sample.
-    chosen = labelled.withColumn("place", place).where("place < 1.1").dropDuplicates(["lang", "place"]).orderBy("place").limit(sample)
+    chosen = labelled.withColumn("place", place).where("place < 1").dropDuplicates(["lang", "place"])
     table = chosen.mapInArrow(featured, "lang string, place double, found array<int>, value array<float>").toArrow().sort_by("place")
     rows = [
         (f.values.to_numpy(), v.values.to_numpy(), number[name.as_py()])

@@ -20,7 +20,7 @@ from faretap.llm.char_features import SIZE, ngram_counts
 from faretap.llm.tables import text_or_empty
 from faretap.sources.tables import read_table
 
-#: The scorer is fitted on at most this many different texts.
+#: The scorer is fitted on about this many different texts, or fewer.
 SAMPLE = 8_000
 GOOD, BAD, NONE = "+", "-", "."
 #: Words among which repeats are counted.
@@ -123,12 +123,12 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray, float]], passes: int = 4
 
 
 def fitting_texts(texts: DataFrame, total: int, sample: int) -> DataFrame:
-    """At most ``sample`` different texts out of ``total`` rows, in the order of ``place``, a hash.
+    """Different texts out of ``total`` rows with ``place``, their hash as a share; on average no more than ``sample``.
 
     Copies of a text share its place and count once, so no text can fill the sample.
     """
     placed = texts.where(F.btrim("text") != "").select("text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("place"))
-    return placed.where(F.col("place") < 1.1 * sample / total).dropDuplicates(["place"]).orderBy("place").limit(sample)
+    return placed.where(F.col("place") < sample / total).dropDuplicates(["place"])
 
 
 def document_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:

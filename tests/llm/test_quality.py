@@ -39,7 +39,6 @@ def test_one_text_cannot_fill_the_sample(spark):
     texts = spark.createDataFrame(rows, "text string")
     assert fitting_texts(texts, len(rows), 10_000).count() == 301
     assert fitting_texts(texts, len(rows), 250).count() < 100
-    assert fitting_texts(texts, 100, 250).count() == 250
 
 
 def test_repeats_count_wherever_they_stand():
