@@ -29,31 +29,42 @@ def _bucket(t_us: str, width_us: int) -> Column:
     return F.floor(F.col(t_us) / F.lit(width_us)).cast("bigint")
 
 
+#: Rows of a key beyond which ``neighbour`` cuts its time line into slices.
+BUSY_ROWS = 100_000
+
+
 def neighbour(
     df: DataFrame, key: list[str], t_us: str, tie: list[str], payload: list[str], slice_us: int,
-    later: bool = False, name: str = "near", first: str | None = None,
+    later: bool = False, name: str = "near", first: str | None = None, busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Add ``name``: the row of the same key directly before each row (after it, if ``later``) in
     (t_us, *tie) order, at any distance; a struct of ``t``, ``tie`` and ``payload``, or null.
 
-    Rows are scanned per key and slice of ``slice_us``.  Each slice's edge row
-    is handed on to the nearest slice of the key that has rows.  With
-    ``first``, a column of that name has the key's first row.
+    Rows are scanned per key; those of a key with more than ``busy_rows`` per
+    slice of ``slice_us``.  Each slice's edge row is then handed on to the
+    nearest slice of the key that has rows.  With ``first``, a column of that
+    name has the key's first row.  Rows with a null in ``key`` are left out.
     """
     b, step = "_slice", F.lead if later else F.lag
-    rows = df.withColumn(b, _bucket(t_us, slice_us))
+    df = df.where(" and ".join(f"{k} is not null" for k in key))
+    # At most one key in ``busy_rows`` rows is busy.
+    busy = df.groupBy(*[F.col(k).alias(f"_b_{k}") for k in key]).agg(F.count(F.lit(1)).alias("_busy")).where(F.col("_busy") > busy_rows)
+    rows = df.join(F.broadcast(busy), [F.col(k) == F.col(f"_b_{k}") for k in key], "left").drop(*[f"_b_{k}" for k in key])
+    rows = rows.withColumn(b, F.when(F.col("_busy").isNotNull(), _bucket(t_us, slice_us)).otherwise(0))
     value = F.struct(F.col(t_us).alias("t"), *[F.col(c) for c in tie], *[F.col(c) for c in payload])
     inside = Window.partitionBy(*key, b).orderBy(F.col(t_us), *[F.col(c) for c in tie])
-    rows = rows.withColumn("_inside", step(value).over(inside))
     edge_keys = [F.col(k).alias(f"_e_{k}") for k in key]
-    edges = rows.groupBy(*edge_keys, F.col(b).alias("_e_b")).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    edges = rows.where("_busy is not null").groupBy(*edge_keys, F.col(b).alias("_e_b")).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
     line = Window.partitionBy(*[f"_e_{k}" for k in key]).orderBy("_e_b")
     edges = edges.withColumn("_beyond", step("_low" if later else "_high").over(line)).withColumn("_first", F.first("_low").over(line))
     cond = [F.col(k) == F.col(f"_e_{k}") for k in key] + [F.col(b) == F.col("_e_b")]
-    out = rows.join(edges, cond).withColumn(name, F.coalesce("_inside", "_beyond"))
+    rows = rows.withColumn("_inside", step(value).over(inside))
+    if first:
+        rows = rows.withColumn(first, F.first(value).over(inside))
+    out = rows.join(edges, cond, "left").withColumn(name, F.coalesce("_inside", "_beyond"))
     if first:
-        out = out.withColumn(first, F.col("_first"))
-    return out.drop(b, "_inside", "_low", "_high", "_beyond", "_first", "_e_b", *[f"_e_{k}" for k in key])
+        out = out.withColumn(first, F.coalesce("_first", first))
+    return out.drop(b, "_busy", "_inside", "_low", "_high", "_beyond", "_first", "_e_b", *[f"_e_{k}" for k in key])
 
 
 def next_within(

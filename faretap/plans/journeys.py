@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from faretap.functions.positions import usable_position
 from faretap.functions.times import MICROS_PER_MINUTE, epoch_micros
+from faretap.operators.cleaning import pooled
 from faretap.operators.timeline import sessions
 from faretap.plans.common import CLEAN_TAPS_SQL, cleaned
 from faretap.plans.movements import BUS_ALIGHTING_POINTS_SQL, LATITUDE, LONGITUDE, alighting_points
 from faretap.plans.trips import CARD_TRIP_CHAINS_SQL, trips_of
+from faretap.sources.staging import written_once
 
 CHANGE_MINUTES = 60
 
@@ -69,8 +71,12 @@ def door_to_door_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where riders travel from and to over all their bus rides and gated trips, and what they pay."""
     c = cleaned(spark, tables_dir)
     kept = ["waktu_transaksi", "fare_int", LATITUDE, LONGITUDE]
-    taps = c.pooled(["uuid", "card_number_var", "tanggal", "gate_in_boo", *kept], source=True)
-    return journeys_of(legs_of(alighting_points(taps, kept), trips_of(c.shelter, extra=["fare_int", LATITUDE, LONGITUDE])))
+    columns = ["uuid", "card_number_var", "tanggal", "gate_in_boo", *kept]
+    bus = written_once(c.bus.select(*columns), "journey-bus")
+    shelter = written_once(c.shelter.select(*columns, "shelter_name_var"), "journey-shelter")
+    rides = alighting_points(pooled(bus, shelter, columns, source=True), kept)
+    legs = legs_of(rides, trips_of(shelter, extra=["fare_int", LATITUDE, LONGITUDE]))
+    return journeys_of(written_once(legs, "journey-legs"))
 
 
 # Expected result stated in SQL (DuckDB).

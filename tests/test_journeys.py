@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from faretap.operators.balancing import balance
+from faretap.plans import journeys
 from faretap.plans.journeys import journeys_of
 from faretap.plans.od_matrix import estimated_trips
 from faretap.plans.route_recovery import recovered_routes
@@ -112,3 +113,8 @@ def test_trip_matrix_without_exits_is_empty(spark):
     taps = shelter_taps(spark, [("a", 0, True, "North")])
     assert estimated_trips(taps).count() == 0
     assert estimated_trips(taps.where(F.lit(False))).count() == 0
+
+
+def test_journeys_are_built_from_stored_legs(spark, odd):
+    files = journeys.door_to_door_journeys(spark, odd).inputFiles()
+    assert files and all("/journey-legs-" in f for f in files)

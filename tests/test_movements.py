@@ -1,6 +1,7 @@
 """Neighbouring taps, the load curve and revisions on small made-up inputs, against plain versions."""
 
 import datetime as dt
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ def test_neighbours_at_any_distance(spark):
     rows += [("hot", 17, None), ("hot", 17, "a"), ("hot", 17, "b")]
     df = spark.createDataFrame(rows, "card string, t long, id string")
     order = sorted(rows, key=lambda r: (r[0], r[1], r[2] is not None, r[2] or ""))
-    for later in (False, True):
-        found = neighbour(df, ["card"], "t", ["id"], [], 100, later=later, first="start").collect()
+    # Only the busy card's time line is cut into slices, or none.
+    for later, busy_rows in itertools.product((False, True), (100, 1000)):
+        found = neighbour(df, ["card"], "t", ["id"], [], 100, later=later, first="start", busy_rows=busy_rows).collect()
         near = {(r.card, r.t, r.id): (r.near.t, r.near.id) if r.near else None for r in found}
         firsts = {r.card: (r.start.t, r.start.id) for r in found}
         assert len(found) == len(rows)
