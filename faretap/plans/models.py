@@ -33,6 +33,7 @@ from faretap.operators.dedup import keep_first
 from faretap.operators.routes import attach_routes
 from faretap.plans.common import cleaned
 from faretap.plans.quality import SERVICE_AREA
+from faretap.sources.staging import written_once
 from faretap.sources.tables import read_taps
 
 
@@ -83,7 +84,9 @@ TRAINED_UNTIL = dt.date(2026, 3, 24)
 
 def tap_failure_classifier(spark: SparkSession, tables_dir: str, trained_until: dt.date = TRAINED_UNTIL) -> DataFrame:
     """Train on taps up to ``trained_until`` and score those of later days."""
-    data = tap_features(_labelled(spark, tables_dir))
+    features = tap_features(_labelled(spark, tables_dir)).select("source", "uuid", "tanggal", "label", *NUMERIC_FEATURES, "f_card_type")
+    # Fitting passes over the taps many times.
+    data = written_once(features, "failure-features")
     train = data.where(F.col("tanggal") <= F.lit(trained_until))
     score = data.where(F.col("tanggal") > F.lit(trained_until))
     pipeline = Pipeline(

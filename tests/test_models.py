@@ -85,3 +85,8 @@ def test_inferred_routes_are_known_routes(spark, odd):
     inferred = models.route_inference_for_unmatched(spark, odd).where(F.col("inferred_route_code").isNotNull())
     got = {r.inferred_route_code for r in inferred.select("inferred_route_code").distinct().collect()}
     assert got <= known
+
+
+def test_the_failure_classifier_scores_stored_features(spark, odd):
+    files = models.tap_failure_classifier(spark, odd, dt.date(2026, 3, 24)).inputFiles()
+    assert files and all("/failure-features-" in f for f in files)
