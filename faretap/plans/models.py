@@ -212,6 +212,7 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     taps = bus.unionByName(shelter)
     taps = taps.withColumn("change", (F.col("balance_before_int") - F.col("balance_after_int")).cast("double"))
     taps = taps.withColumn("hour", F.hour("waktu_transaksi").cast("double")).withColumn("fare", F.col("fare_int").cast("double"))
+    taps = written_once(taps.select("source", "uuid", "card_number_var", "route_key", "fare", "change", "hour"), "fare-taps")
     med = lambda col: F.percentile_approx(col, 0.5, 1000)
     route = taps.groupBy("source", "route_key").agg(med("fare").alias("r_fare"))
     cardless = taps.where(F.col("card_number_var").isNull())
@@ -219,16 +220,18 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     card = carded.groupBy("card_number_var").agg(
         med("fare").alias("c_fare"), med("change").alias("c_change"), med("hour").alias("c_hour")
     )
-    carded = carded.join(card, "card_number_var")
-    card_mad = carded.groupBy("card_number_var").agg(
+    # All figures of a card in one row, so that the taps meet them in one join.
+    card = carded.join(card, "card_number_var").groupBy("card_number_var", "c_fare", "c_change", "c_hour").agg(
         med(F.abs(F.col("fare") - F.col("c_fare"))).alias("m_fare"),
         med(F.abs(F.col("change") - F.col("c_change"))).alias("m_change"),
         med(F.abs(F.col("hour") - F.col("c_hour"))).alias("m_hour"),
     )
-    carded = carded.join(card_mad, "card_number_var")
-    taps = carded.unionByName(cardless, allowMissingColumns=True).join(route, ["source", "route_key"])
-    route_mad = taps.groupBy("source", "route_key").agg(med(F.abs(F.col("fare") - F.col("r_fare"))).alias("m_rfare"))
-    taps = taps.join(route_mad, ["source", "route_key"])
+    # Routes and shelters are few, however many taps they have.
+    route = taps.join(F.broadcast(route), ["source", "route_key"]).groupBy("source", "route_key", "r_fare").agg(
+        med(F.abs(F.col("fare") - F.col("r_fare"))).alias("m_rfare")
+    )
+    taps = carded.join(card, "card_number_var").unionByName(cardless, allowMissingColumns=True)
+    taps = taps.join(F.broadcast(route), ["source", "route_key"])
     out = taps.select(
         "source", "uuid", "card_number_var", "route_key",
         _robust_z("fare", "c_fare", "m_fare", SCALE_FLOOR["fare"]).alias("fare_z"),

@@ -90,3 +90,8 @@ def test_inferred_routes_are_known_routes(spark, odd):
 def test_the_failure_classifier_scores_stored_features(spark, odd):
     files = models.tap_failure_classifier(spark, odd, dt.date(2026, 3, 24)).inputFiles()
     assert files and all("/failure-features-" in f for f in files)
+
+
+def test_fare_scores_compare_stored_taps(spark, odd):
+    files = models.fare_anomaly_scores(spark, odd).inputFiles()
+    assert files and all("/fare-taps-" in f for f in files)
