@@ -81,11 +81,12 @@ class ReportStore:
     def assignments(self) -> DataFrame:
         return self._read("assignments", ASSIGNMENTS, self.active())
 
-    def add(self, kind: str, number: int, tables: dict[str, DataFrame]) -> None:
-        """Write ``tables`` and make them entry ``number`` in one step."""
-        pending = f"{self.path}/pending/{self.spark.sparkContext._jvm.java.util.UUID.randomUUID()}"
-        for name, rows in tables.items():
-            rows.write.parquet(f"{pending}/{name}")
+    def pending(self) -> str:
+        """A new folder for the tables of an entry that is not yet part of the store."""
+        return f"{self.path}/pending/{self.spark.sparkContext._jvm.java.util.UUID.randomUUID()}"
+
+    def add(self, kind: str, number: int, pending: str) -> None:
+        """Make the tables written below ``pending`` entry ``number`` in one step."""
         self._fs.mkdirs(self._place(f"{self.path}/{kind}"))
         entry = self._place(f"{self.path}/{kind}/{number}")
         if self._fs.exists(entry) or not self._fs.rename(self._place(pending), entry):
@@ -158,13 +159,19 @@ def load_delivery(
     if number not in known:
         if known and number < known[-1]:
             raise ValueError(f"delivery {number} comes after delivery {known[-1]}")
-        copies = _copies(deduplicated_bus(bus), "bus", number).union(_copies(deduplicated_shelter(shelter), "shelter", number))
+        pending = store.pending()
+        first = _copies(deduplicated_bus(bus), "bus", number).union(_copies(deduplicated_shelter(shelter), "shelter", number))
+        first.write.parquet(f"{pending}/copies")
+        # Read back, so that the taps are not cleaned again to find repeats and once more to sum them.
+        copies = store.spark.read.schema(COPIES).parquet(f"{pending}/copies")
         seen = store.copies(store.active()).select("source", "uuid")
         rows = load_assignments(assignments).select(F.lit(number).cast("long").alias("number"), "tanggal_realisasi", "bus_body_no", "rute_realisasi")
         # The seen ids grow with all history, the new ones do not: repeats are found on the stored side first.
         repeats = seen.join(copies.select("source", "uuid"), _same_tap(seen, copies), "left_semi").distinct()
         counted = copies.join(repeats, _same_tap(copies, repeats), "left_anti")
-        store.add("deliveries", number, {"copies": copies, "sums": _summed(counted), "assignments": rows})
+        _summed(counted).write.parquet(f"{pending}/sums")
+        rows.write.parquet(f"{pending}/assignments")
+        store.add("deliveries", number, pending)
     store.publish_open_days(routes)
 
 
@@ -181,7 +188,9 @@ def withdraw_delivery(store: ReportStore, number: int, routes: DataFrame) -> Non
         held = others.join(gone, _same_tap(others, gone), "left_semi")
         order = F.row_number().over(Window.partitionBy("source", "uuid").orderBy("number"))
         following = held.withColumn("place", order).where((F.col("place") == 1) & (F.col("number") > number))
-        store.add("withdrawals", number, {"sums": _summed(following)})
+        pending = store.pending()
+        _summed(following).write.parquet(f"{pending}/sums")
+        store.add("withdrawals", number, pending)
     elif number not in store.deliveries():
         raise ValueError(f"delivery {number} was never loaded")
     store.publish_open_days(routes)

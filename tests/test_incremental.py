@@ -96,3 +96,15 @@ def test_deliveries_out_of_turn_are_refused(spark, odd, numbered, tmp_path):
         load_delivery(store, 2, *delivery(numbered, 2, 2), routes)
     with pytest.raises(ValueError):
         withdraw_delivery(store, 7, routes)
+
+
+def test_a_delivery_is_read_once(spark, odd, numbered, tmp_path):
+    bus, shelter, assignments = delivery(numbered, 1, 1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(uuid):
+        read.add(1)
+        return uuid
+
+    load_delivery(ReportStore(spark, str(tmp_path)), 1, bus.withColumn("uuid", F.udf(counted)("uuid")), shelter, assignments, read_routes(spark, odd))
+    assert read.value == bus.count()
