@@ -2,6 +2,7 @@
 bounded dedup shuffles."""
 
 from faretap.plans import reports
+from faretap.sources.tables import read_taps, with_table_position
 
 
 def _plan(df) -> str:
@@ -37,3 +38,13 @@ def test_card_time_lines_are_split_by_time_bucket(spark, sf0001):
         assert windows
         for line in windows:
             assert "_bucket" in line.split("windowspecdefinition(")[1].split(",")[1]
+
+
+def test_table_positions_do_not_shuffle_the_rows(spark, odd):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_table_position(read_taps(spark, odd, "bus"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
