@@ -7,8 +7,9 @@ the tokens before them decode to.  Places where tokens of both sides end cut
 the text into groups, and tokens whose bytes overlap are linked.
 
 Neither tokenizer ever joins a blank between visible ASCII characters with what
-stands before it.  Texts are cut there into words, and each distinct word of a
-batch is aligned once, many words at a time.
+stands before it.  Texts are cut there into words, and each distinct word is
+aligned once, many words at a time.  A task keeps the results of words for the
+texts that follow, up to a number of characters.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +34,13 @@ from faretap.llm.token_counts import _byte_letters
 from faretap.sources.tables import read_table
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Characters that are encoded at a time, and texts whose links are counted at a time.
+#: Characters that are encoded at a time.
 PIECE = 100_000
-TEXTS = 1000
-#: Texts whose distinct words are aligned together; their results are held in memory.
-TOGETHER = 4 * TEXTS
+#: Texts that are aligned at a time, and their characters; a longer text is aligned alone.
+TEXTS = 500
+CHARACTERS = 2_000_000
+#: Characters of words whose results are kept for later texts.
+KEPT = 2_000_000
 CUT = re.compile(r"(?<=[!-~]) (?=[!-~])")
 #: No more pairs than this can each make up a COMMON-th of all links.
 COMMON = 200_000
@@ -48,6 +52,7 @@ class Aligner:
         self.a, self.b = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
         self.piece = piece
+        self._forget()
         letters = _byte_letters()
         special = {t["id"]: t["content"].encode() for t in json.loads(byte_level)["added_tokens"]}
         self.a_bytes = [special[i] if i in special else bytes(letters[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
@@ -121,36 +126,67 @@ class Aligner:
         if run:
             yield run
 
-    def align(self, texts: list[str]) -> Iterator[list]:
-        """Lists of n_a, n_b, n_groups, n_links, groups_sha256, pairs and times for ``TEXTS`` texts at a time.
-
-        A pair is a's id * 2^32 + b's, and ``times`` says how many links of the text hold it.
-        """
-        place: dict[str, int] = {}
-        held = [[place.setdefault(word, len(place)) for word in CUT.split(text)] if text else [] for text in texts]
-        order, found = [], []
-        for run in self._runs(iter(place)):
-            order += [place[word] for word in run]
+    def _forget(self) -> None:
+        """Start without known words."""
+        #: Each known word's number, by which the figures of ``_align``, the ids of its groups and its first link are held.
+        self.known: dict[str, int] = {}
+        self.characters = 0
+        self.counts, self.groups = np.zeros((0, 4), np.int32), []
+        self.first, self.pairs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Align the words that were numbered last."""
+        order, found, start = [], [], len(self.known) - len(words)
+        for run in self._runs(iter(words)):
+            order += [self.known[word] - start for word in run]
             found.append(self._align(run))
         if not found:
-            found = [(np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64))]
+            return
         rank = np.argsort(order)
-        counts, pairs = np.concatenate([f[0] for f in found]), np.concatenate([f[2] for f in found])
-        groups = [g for f in found for g in f[1]]
-        first = (np.cumsum(counts[:, 3]) - counts[:, 3])[rank]
-        counts, groups = counts[rank], [groups[i] for i in rank]
-        kinds, pairs = np.unique(pairs, return_inverse=True)
-        for at in range(0, len(held), TEXTS):
-            part = [[] if len(words) and (counts[words, 0] < 0).any() else words for words in held[at : at + TEXTS]]
-            words, ends = np.array([w for text in part for w in text], dtype=np.int64), np.cumsum([len(text) for text in part])
-            sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(counts[words], axis=0)])[ends], axis=0, prepend=np.zeros((1, 4), np.int64))
-            links = counts[words, 3]
-            places = np.arange(links.sum()) + np.repeat(first[words] - np.cumsum(links) + links, links)
-            owners = np.repeat(np.arange(len(part)), sums[:, 3])
-            codes, times = np.unique(owners * max(1, len(kinds)) + pairs[places], return_counts=True)
-            stops = np.searchsorted(codes, np.arange(1, len(part)) * max(1, len(kinds)))
-            hashes = [hashlib.sha256("".join([groups[w] for w in text])[:-1].encode()).hexdigest() if text else "" for text in part]
-            yield [*sums.T, hashes, np.split(kinds[codes % max(1, len(kinds))], stops), np.split(times.astype(np.int32), stops)]
+        counts, groups = np.concatenate([f[0] for f in found]).astype(np.int32), [g for f in found for g in f[1]]
+        ends = np.cumsum(counts[:, 3], dtype=np.int64)
+        self.first = np.concatenate([self.first, (len(self.pairs) + ends - counts[:, 3])[rank]])
+        self.counts = np.concatenate([self.counts, counts[rank]])
+        self.groups += [groups[i] for i in rank]
+        self.pairs = np.concatenate([self.pairs, *[f[2] for f in found]])
+        self.characters += sum(map(len, words))
+
+    def align(self, texts: list[str]) -> list:
+        """Columns n_a, n_b, n_groups, n_links, groups_sha256, pairs and times of ``texts``.
+
+        A pair is a's id * 2^32 + b's, and ``times`` says how many links of the text hold it.
+        """
+        if self.characters > KEPT:
+            self._forget()
+        known, before = self.known, len(self.known)
+        held = [np.array([known.setdefault(word, len(known)) for word in CUT.split(text)] if text else [], dtype=np.int64) for text in texts]
+        self._learn(list(islice(known, before, None)))
+        held = [words[:0] if (self.counts[words, 0] < 0).any() else words for words in held]
+        words, ends = np.concatenate([np.zeros(0, np.int64), *held]), np.cumsum([len(text) for text in held], dtype=np.int64)
+        none = np.zeros((1, 4), np.int64)
+        sums = np.diff(np.concatenate([none, np.cumsum(self.counts[words], axis=0, dtype=np.int64)])[ends], axis=0, prepend=none)
+        links = self.counts[words, 3].astype(np.int64)
+        pairs = self.pairs[np.arange(links.sum()) + np.repeat(self.first[words] - np.cumsum(links) + links, links)]
+        # A text's number and a pair fit into 64 bits if the pair is written by the sizes of the vocabularies.
+        size = len(self.b_bytes)
+        every = len(self.a_bytes) * size
+        codes = np.repeat(np.arange(len(held)) * every, sums[:, 3]) + (pairs >> 32) * size + (pairs & 0xFFFFFFFF)
+        codes, times = np.unique(codes, return_counts=True)
+        stops = np.searchsorted(codes, np.arange(1, len(held)) * every)
+        a, b = np.divmod(codes % every, size)
+        hashes = [hashlib.sha256("".join([self.groups[w] for w in text.tolist()])[:-1].encode()).hexdigest() if len(text) else "" for text in held]
+        return [*sums.T, hashes, np.split((a << 32) + b, stops), np.split(times.astype(np.int32), stops)]
+
+
+def few_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, at most ``TEXTS`` and, unless one text has more, ``CHARACTERS`` at a time."""
+    ends = np.cumsum(pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        most = np.searchsorted(ends, (ends[at - 1] if at else 0) + CHARACTERS, "right")
+        stop = min(at + TEXTS, max(at + 1, int(most)))
+        yield batch.slice(at, stop - at)
+        at = stop
 
 
 def pair_counts(found: DataFrame) -> DataFrame:
@@ -181,11 +217,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, piece: int = PIE
         aligner = Aligner(*files.value, piece)
         names = [field.split()[0] for field in FOUND.split(", ")][1:]
         kinds = [*[pa.int64()] * 4, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-        for batch in (b.slice(at, TOGETHER) for b in batches for at in range(0, len(b), TOGETHER)):
-            for i, columns in enumerate(aligner.align(batch.column("text").to_pylist())):
-                part = batch.slice(i * TEXTS, TEXTS)
-                found = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
-                yield pa.record_batch([part.column("row"), part.column("doc_id"), *found], names=["row", "doc_id", *names])
+        for part in (p for batch in batches for p in few_texts(batch)):
+            found = [pa.array(c, kind) for c, kind in zip(aligner.align(part.column("text").to_pylist()), kinds)]
+            yield pa.record_batch([part.column("row"), part.column("doc_id"), *found], names=["row", "doc_id", *names])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_or_empty().alias("text"))
     schema = FOUND.replace("row long", f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}")

@@ -4,11 +4,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from faretap.llm.token_alignment import BYTE_LEVEL, PIECES, align_tokens
+from faretap.llm import token_alignment
+from faretap.llm.token_alignment import BYTE_LEVEL, PIECES, Aligner, align_tokens, few_texts
 from faretap.llm.token_counts import _byte_letters
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -75,3 +77,25 @@ def test_documents_equal_a_plain_version(spark, texts):
 
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
+
+
+def test_results_of_words_are_held_up_to_a_number_of_characters(monkeypatch):
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        files = a.read(), b.read()
+    texts = [" ".join(f"w{i * 50 + k}" for k in range(100)) for i in range(60)] + ODD
+    expected = [list(map(str, column)) for column in Aligner(*files).align(texts)]
+    monkeypatch.setattr(token_alignment, "KEPT", 2000)
+    aligner, found = Aligner(*files), [[] for _ in expected]
+    for text in texts:
+        for column, values in zip(found, aligner.align([text])):
+            column += map(str, values)
+        assert sum(map(len, aligner.known)) <= 2000 + len(text or "")
+    assert found == expected
+
+
+def test_long_texts_are_aligned_alone(monkeypatch):
+    monkeypatch.setattr(token_alignment, "CHARACTERS", 10)
+    monkeypatch.setattr(token_alignment, "TEXTS", 3)
+    batch = pa.record_batch({"text": ["a" * 6, "b" * 4, "c", "d" * 50, "", "e", "f", "g"]})
+    assert [len(part) for part in few_texts(batch)] == [2, 1, 1, 3, 1]
+    assert list(few_texts(batch.slice(0, 0))) == []
