@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
+from faretap.operators.dedup import compact_id
 from faretap.operators.pagerank import pagerank
 from faretap.operators.quantiles import exact_median
 from faretap.operators.timeline import first_candidate_after, next_within, sessions
@@ -101,3 +102,15 @@ def test_pagerank_refuses_ranks_that_still_change(spark):
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0)], "src string, dst string, weight double")
     with pytest.raises(RuntimeError, match="still change"):
         pagerank(edges, max_iter=2)
+
+
+def test_short_ids_are_equal_exactly_where_ids_are(spark):
+    usual = "00000000-0000-0000-0000-000000000041"
+    # The odd ids are made up to resemble the bytes of the usual one.
+    ids = [usual, usual, usual[:-1] + "2", usual.upper(), "0" * 15 + "A", "\0" * 15 + "A", "A", "", " " + usual, usual + "\n", "AB-" * 12, None, None]
+    rows = spark.createDataFrame([(i,) for i in ids], "uuid string").select("uuid", compact_id().alias("short")).collect()
+    for a in rows:
+        assert (a.short is None) == (a.uuid is None)
+        for b in rows:
+            assert (a.short == b.short) == (a.uuid == b.uuid)
+    assert len(rows[0].short) == 16
