@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from faretap.functions import tap_date
 from faretap.operators.cleaning import BUS_DEFAULTS, SUCCESS, deduplicated_bus, deduplicated_shelter
+from faretap.operators.dedup import compact_id
 from faretap.operators.routes import load_assignments
 from faretap.plans.job import REPORT_COLUMNS, TABLE_NAMES
 from faretap.plans.reports import CUBE_KEYS, reports_of_cubes, stack_reports
 from faretap.sinks.stored_tables import publish, read_stored, stored_exists
+from faretap.sources.staging import written_once
 
 COPIES = (
     "number long, source string, uuid string, tanggal date, card_type_var string, fare_int long, gate_in_boo boolean, "
@@ -107,9 +109,10 @@ class ReportStore:
         # One value for each calendar day.
         days = [r["tanggal"] for r in touched.where("tanggal is not null").distinct().collect()]
         sums = self.sums().where(F.col("tanggal").isin(days))
-        cube = [*CUBE_KEYS, "n", "amount"]
+        # Most sums are of one bus.  Two reports need no bus, and read these few rows instead.
+        pooled = written_once(sums.groupBy(*CUBE_KEYS).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")), "day-totals")
         reports = reports_of_cubes(
-            sums.where("source = 'bus'").select(*cube, "no_body_var"), sums.where("source = 'shelter'").select(*cube),
+            pooled, sums.where("source = 'bus'").select(*CUBE_KEYS, "n", "amount", "no_body_var"),
             self.assignments().where(F.col("tanggal_realisasi").isin(days)), routes,
         )
         for name, new in reports.items():
@@ -142,8 +145,8 @@ def _copies(first: DataFrame, source: str, number: int) -> DataFrame:
     )
 
 
-def _same_tap(left: DataFrame, right: DataFrame):
-    return (left["source"] == right["source"]) & left["uuid"].eqNullSafe(right["uuid"])
+def _same_tap(left: DataFrame, right: DataFrame, key: str = "uuid"):
+    return (left["source"] == right["source"]) & left[key].eqNullSafe(right[key])
 
 
 def load_delivery(
@@ -163,12 +166,14 @@ def load_delivery(
         first = _copies(deduplicated_bus(bus), "bus", number).union(_copies(deduplicated_shelter(shelter), "shelter", number))
         first.write.parquet(f"{pending}/copies")
         # Read back, so that the taps are not cleaned again to find repeats and once more to sum them.
-        copies = store.spark.read.schema(COPIES).parquet(f"{pending}/copies")
-        seen = store.copies(store.active()).select("source", "uuid")
+        copies = store.spark.read.schema(COPIES).parquet(f"{pending}/copies").withColumn("id", compact_id())
+        seen = store.copies(store.active()).select("source", compact_id().alias("id"))
         rows = load_assignments(assignments).select(F.lit(number).cast("long").alias("number"), "tanggal_realisasi", "bus_body_no", "rute_realisasi")
         # The seen ids grow with all history, the new ones do not: repeats are found on the stored side first.
-        repeats = seen.join(copies.select("source", "uuid"), _same_tap(seen, copies), "left_semi").distinct()
-        counted = copies.join(repeats, _same_tap(copies, repeats), "left_anti")
+        # They cross the network in their short form and are looked up among the new ones, without sorting all history.
+        new = copies.select("source", "id").hint("shuffle_hash")
+        repeats = seen.join(new, _same_tap(seen, new, "id"), "left_semi").distinct()
+        counted = copies.join(repeats, _same_tap(copies, repeats, "id"), "left_anti")
         _summed(counted).write.parquet(f"{pending}/sums")
         rows.write.parquet(f"{pending}/assignments")
         store.add("deliveries", number, pending)

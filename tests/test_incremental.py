@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faretap.plans.common import Cleaned
 from faretap.operators.cleaning import clean_bus, clean_shelter
 from faretap.operators.routes import load_assignments
+from faretap.plans import incremental
 from faretap.plans.incremental import ReportStore, load_delivery, withdraw_delivery
 from faretap.plans.reports import reports_of, stack_reports
 from faretap.sources.tables import POS, parquet_position, read_routes, read_table, read_taps, with_table_position
@@ -108,3 +109,18 @@ def test_a_delivery_is_read_once(spark, odd, numbered, tmp_path):
 
     load_delivery(ReportStore(spark, str(tmp_path)), 1, bus.withColumn("uuid", F.udf(counted)("uuid")), shelter, assignments, read_routes(spark, odd))
     assert read.value == bus.count()
+
+
+def test_ids_of_earlier_deliveries_are_not_sorted_to_find_repeats(spark, odd, numbered, tmp_path, monkeypatch):
+    plans, summed = [], incremental._summed
+
+    def noted(copies):
+        plans.append(copies._jdf.queryExecution().executedPlan().toString())
+        return summed(copies)
+
+    monkeypatch.setattr(incremental, "_summed", noted)
+    store = ReportStore(spark, str(tmp_path / "store"))
+    for number in (1, 2):
+        load_delivery(store, number, *delivery(numbered, number, 2), read_routes(spark, odd))
+    (repeats,) = [line for line in plans[1].splitlines() if "LeftSemi" in line]
+    assert "ShuffledHashJoin" in repeats
