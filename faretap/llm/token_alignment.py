@@ -1,10 +1,9 @@
 """Which tokens of two tokenizers cover the same text.
 
-One tokenizer gives character offsets, the other byte spans.  Where a token
-covers whole characters, these are its limits.  Parts of a multibyte character
-and byte-fallback tokens have no such limits; theirs follow from the bytes that
-the tokens before them decode to.  Places where tokens of both sides end cut
-the text into groups, and tokens whose bytes overlap are linked.
+The tokens of a side must decode to the bytes of the text.  A token's limits
+then follow from the bytes of those before it, also for parts of a multibyte
+character.  Places where tokens of both sides end cut the text into groups, and
+tokens whose bytes overlap are linked.
 
 Neither tokenizer ever joins a blank between visible ASCII characters with what
 stands before it.  Texts are cut there into words, and each distinct word is
@@ -15,11 +14,11 @@ texts that follow, up to a number of characters.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faretap.llm.tables import saved, text_or_empty
-from faretap.llm.token_counts import _byte_letters
+from faretap.llm.token_counts import load_encoding
 from faretap.sources.tables import read_table
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -49,43 +48,40 @@ FOUND = "row long, n_a long, n_b long, n_groups long, n_links long, groups_sha25
 
 class Aligner:
     def __init__(self, byte_level: str, pieces: bytes, piece: int = PIECE):
-        self.a, self.b = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
+        self.byte_level, self.b = byte_level, sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.encoding, _ = load_encoding(byte_level)
         self.piece = piece
         self._forget()
-        letters = _byte_letters()
-        special = {t["id"]: t["content"].encode() for t in json.loads(byte_level)["added_tokens"]}
-        self.a_bytes = [special[i] if i in special else bytes(letters[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
+        self.a_bytes = [self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)]
         ids = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i in ids for p in [self.b.id_to_piece(i)]]
         self.sizes = [np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes)]
         #: Each id as text, followed by each separator.
         self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
 
-    @staticmethod
-    def _limits(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Byte ends of tokens: the given ones, or from the decoded sizes where these differ."""
-        exact = np.cumsum(sizes)
-        return np.where(ends - begins == sizes, ends, exact)
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.byte_level)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _byte_level_ids(self, text: str) -> list[int]:
+        try:
+            return self.encoding.encode(text, disallowed_special=())
+        except ValueError:
+            # The split pattern's matcher keeps a stack that long runs of blanks exceed.
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode(self, part: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """(ids, byte ends) of both sides for a blank and ``part``; null if a side changes the text."""
-        text = " " + part
-        data = text.encode()
-        encoded = self.a.encode(text, add_special_tokens=False)
-        a = np.array(encoded.ids, dtype=np.int64)
-        spans = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
-        if len(data) > len(text):
-            starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-            spans = np.append(starts, len(data))[spans]
-        found = [x for p in self.b.encode(part, return_type="proto").pieces for x in (p.id, p.begin, p.end)]
-        b, begins, ends = np.array(found, dtype=np.int64).reshape(-1, 3).T
-        for ids, known in ((a, self.a_bytes), (b, self.b_bytes)):
-            if b"".join(map(known.__getitem__, ids.tolist())) != data:
+        data = (" " + part).encode()
+        found = []
+        for ids, known, sizes in zip((self._byte_level_ids(" " + part), self.b.encode(part)), (self.a_bytes, self.b_bytes), self.sizes):
+            if b"".join(map(known.__getitem__, ids)) != data:
                 return None
-        # The spans of side b do not count the blank, which is part of its first token.
-        begins = begins + (np.arange(len(b)) > 0)
-        return a, self._limits(spans[:, 0], spans[:, 1], self.sizes[0][a]), b, self._limits(begins, ends + 1, self.sizes[1][b])
+            ids = np.array(ids, dtype=np.int64)
+            found += [ids, np.cumsum(sizes[ids])]
+        return tuple(found)
 
     def _groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, common: np.ndarray) -> list[str]:
         """The ids of each group in order: side a with commas, a bar, side b with commas, and a semicolon."""

@@ -93,6 +93,17 @@ def test_results_of_words_are_held_up_to_a_number_of_characters(monkeypatch):
     assert found == expected
 
 
+def test_only_long_runs_of_blanks_need_the_slower_tokenizer():
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    aligner.align([text for text in ODD if text and "  " not in text])
+    assert "tokenizer" not in vars(aligner)
+    blanks = "a" + " " * 1_000_000
+    found = aligner.align([blanks])
+    assert "tokenizer" in vars(aligner)
+    assert found[0][0] == len(aligner.tokenizer.encode(" " + blanks, add_special_tokens=False).ids)
+
+
 def test_long_texts_are_aligned_alone(monkeypatch):
     monkeypatch.setattr(token_alignment, "CHARACTERS", 10)
     monkeypatch.setattr(token_alignment, "TEXTS", 3)
