@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretap.llm.arrow_text import hashed_words, mix, utf8
-from faretap.llm.tables import fold, saved, text_or_empty
+from faretap.llm.tables import broadcast_if_small, fold, saved, text_or_empty
 from faretap.sources.tables import read_table
 
 #: Words of the longest context, and how often the corpus must hold a context or a word of its own.
@@ -54,8 +54,10 @@ BITS = 24
 BLOCK = 1 << 15
 #: Texts that are scored at a time.
 TEXTS = 1000
-END, OTHER = np.uint64(1), np.uint64(0)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Symbols that are no words.  As with all symbols, the upper halves differ.
+END, OTHER = np.uint64(1 << 32), np.uint64(0)
+LOWER = 0xFFFFFFFF
+_LOWER, _HALF = np.uint64(LOWER), np.uint64(32)
 
 
 def _place(key: str) -> Column:
@@ -111,7 +113,8 @@ class Corpus:
     #: For each depth, where the contexts of that many words are.
     contexts: list[np.ndarray] = field(default_factory=list)
     gains: Values | None = None
-    other_gains: np.ndarray | None = None
+    #: Where the keys of all other gains are, by their first bits and by those after them.
+    other_gains: tuple[np.ndarray, ...] = ()
 
 
 def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,28 +137,36 @@ def symbols(owners: np.ndarray, hashes: np.ndarray, texts: int, own: np.ndarray)
     return line, np.concatenate([[-1], np.repeat(np.arange(texts), np.bincount(owners, minlength=texts) + 1)])
 
 
+def run_hashes(steps: np.ndarray, depth: int) -> np.ndarray:
+    """Hashes of the runs that steps of contexts of ``depth`` symbols make up; at depth 0 a step is a symbol's upper half."""
+    return mix(steps + np.uint64(depth)) if depth else steps << _HALF
+
+
 def steps(line: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each depth: places of the line that follow a known context, and the hashes of that context, of the
-    context with the next symbol, and of the same without its first symbol."""
+    """For each depth: places of the line that follow a known context, that context's key in the tree, the step
+    from it to the place's symbol (the upper halves of both hashes), and the step's key in the tree."""
     run, at = line, np.arange(1, len(line))
     for depth, known in enumerate(contexts, 1):
         # ``run`` has the hash of the ``depth`` symbols that end at each place.
-        longer = np.zeros(len(line), dtype=np.uint64)
-        longer[1:] = mix(run[:-1] * _BASE + line[1:] + np.uint64(depth))
+        step = np.zeros(len(line), dtype=np.uint64)
+        step[1:] = (run[:-1] & ~_LOWER) | (line[1:] >> _HALF)
+        longer = run_hashes(step, depth)
         fits = marked(known, run[at - 1]) & (line[at - 1] != OTHER)
         if depth > 1:
             # An end can only be the first symbol of a context.
             fits &= line[at - 1] != END
         at = at[fits]
-        yield at, run[at - 1], longer[at], run[at]
+        yield at, ~((run[at - 1] & ~_LOWER) | np.uint64(depth)), step[at], longer[at]
         at, run = at[at < len(line) - 1] + 1, longer
 
 
 def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int = RARE) -> tuple[Corpus, DataFrame, DataFrame]:
     """The model of a column ``text`` without nulls, the stored counts (key, n) of its words, and the tree (key, value).
 
-    The tree has what a context (key: its hash with all bits turned) and a
-    context with a next symbol (key: their hash) add to a token's log10 chance.
+    The tree has what a context (key: half of its hash and its depth, with all
+    bits turned) and a context with a next symbol (key: their hash) add to a
+    token's log10 chance.  Steps are counted by one number each; what else the
+    tree needs of them is found for those that are not rare.
     """
     texts = texts.select("text")
     words = saved(texts.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
@@ -170,46 +181,62 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int =
     corpus.contexts.append(own)
     # Words that fall on the same place as a frequent one are symbols too.
     places = frequent.select(_place("key").alias("place")).distinct()
-    single = words.join(places, _place("key") == F.col("place"), "left_semi").union(end)
-    chances = single.select("key", ((F.col("n") - DISCOUNT) / (tokens + 1)).alias("chance"))
+    single = words.join(broadcast_if_small(places), _place("key") == F.col("place"), "left_semi").union(end)
+    chances = single.select(F.shiftrightunsigned("key", 32).alias("step"), ((F.col("n") - DISCOUNT) / (tokens + 1)).alias("chance"))
     rest = 1 - (chances.agg(F.sum("chance")).first()[0] or 0.0)
     chances = chances.union(words.sparkSession.range(1).select(F.lit(int(OTHER)).cast("long"), F.lit(rest)))
-    tree = None
-    for _ in range(depth):
+    before = chances.groupBy(F.col("step").alias("shorter")).agg(F.sum("chance").alias("before"))
+    tree = suffixes = None
+    for level in range(1, depth + 1):
         known = texts.sparkSession.sparkContext.broadcast((own, corpus.contexts))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, contexts = known.value
             for batch in _few(batches):
                 line, _ = symbols(*hashed_words(*utf8(batch.column("text"))), len(batch), own)
-                for _, context, key, shorter in steps(line, contexts):
+                for _, _, found, _ in steps(line, contexts):
                     pass
-                key, first, n = np.unique(key, return_index=True, return_counts=True)
-                columns = [key.view(np.int64), context[first].view(np.int64), shorter[first].view(np.int64), n]
-                yield pa.record_batch(list(map(pa.array, columns)), names=["key", "context", "shorter", "n"])
-
-        seen = texts.mapInArrow(count, "key long, context long, shorter long, n long").groupBy("key").agg(
-            F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("n").alias("n")
-        )
-        before = chances.select(F.col("key").alias("shorter"), F.col("chance").alias("before"))
-        seen = saved(seen, "tree-steps")
+                found, n = np.unique(found, return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["step", "n"])
+
+        def hashed(batches: Iterator[pa.RecordBatch], level: int = level) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                step, shorter = (batch.column(name).to_numpy().view(np.uint64) for name in ("step", "shorter"))
+                suffix = run_hashes(shorter, level - 1).view(np.int64) >> 32
+                columns = [*batch.columns, pa.array(run_hashes(step, level).view(np.int64)), pa.array(suffix)]
+                yield pa.record_batch(columns, names=[*batch.schema.names, "key", "suffix"])
+
+        context = F.shiftright("step", 32)
+        seen = saved(texts.mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")), "tree-steps")
         left = F.sum(F.when(F.col("n") < rare, F.col("n")).otherwise(0)) + SMOOTHING
-        sizes = seen.groupBy("context").agg((F.sum("n") + SMOOTHING).alias("whole"), left.alias("left"))
-        often = seen.where(F.col("n") >= rare).join(before, "shorter").join(sizes, "context")
+        sizes = saved(seen.groupBy(context.alias("context")).agg((F.sum("n") + SMOOTHING).alias("whole"), left.alias("left")), "tree-sizes")
+        often, shorter = seen.where(F.col("n") >= rare), F.col("step").bitwiseAND(F.lit(LOWER))
+        if suffixes is not None:
+            often = often.join(broadcast_if_small(suffixes), context == F.col("context")).drop("context")
+            shorter = shorter.bitwiseOR(F.shiftleft("suffix", 32))
+        often = saved(often.select("step", "n", shorter.alias("shorter")).join(before, "shorter").withColumn("context", context), "tree-often")
+        sized = often.join(broadcast_if_small(sizes), "context")
         blended = (F.col("n") + F.col("left") * F.col("before")) / F.col("whole")
         unseen = F.col("left") / F.col("whole")
-        states = often.groupBy("context", "whole", "left").agg(F.count("*").alias("kinds"), F.sum(F.col("n") * F.ln(blended / F.col("before"))).alias("fit"))
+        states = sized.groupBy("context", "whole", "left").agg(F.count("*").alias("kinds"), F.sum(F.col("n") * F.ln(blended / F.col("before"))).alias("fit"))
         gain = F.col("fit") + (F.col("left") - SMOOTHING) * F.ln(unseen)
         states = saved(states.where(gain > DIVERGENCE * F.col("kinds")).select("context", "whole", "left"), "tree-states")
-        placed = often.drop("whole", "left").join(states, "context", "left").withColumn("chance", F.coalesce(blended, F.col("before")))
-        chances = saved(placed.select("key", "chance", "n", F.log10(F.col("chance") / F.col("before") / unseen).alias("value")), "tree-chances")
-        added = chances.where("value is not null").select("key", "value", "n").union(states.select(F.bitwise_not("context"), F.log10(unseen), F.col("whole").cast("long")))
+        placed = often.join(broadcast_if_small(states), "context", "left").withColumn("chance", F.coalesce(blended, F.col("before")))
+        placed = placed.select("step", "shorter", "chance", "n", F.log10(F.col("chance") / F.col("before") / unseen).alias("value"))
+        chances = saved(placed.mapInArrow(hashed, "step long, shorter long, chance double, n long, value double, key long, suffix long"), "tree-chances")
+        state = F.bitwise_not(F.shiftleft("context", 32).bitwiseOR(F.lit(level)))
+        added = chances.where("value is not null").select("key", "value", "n").union(states.select(state, F.log10(unseen), F.col("whole").cast("long")))
         tree = added if tree is None else tree.union(added)
-        corpus.contexts.append(bit_table(chances.where(F.col("n") >= least)))
+        before = chances.select(F.col("step").alias("shorter"), F.col("chance").alias("before"))
+        longer = chances.where(F.col("n") >= least)
+        suffixes = longer.groupBy(F.shiftright("key", 32).alias("context")).agg(F.max("suffix").alias("suffix"))
+        corpus.contexts.append(bit_table(longer))
     corpus.contexts.pop()
     common = F.col("n") * FREQUENT_STEPS >= tokens
-    corpus.gains, corpus.other_gains = Values.of(tree.where(common)), bit_table(tree.where(~common))
-    return corpus, words, tree.where(~common).select("key", "value")
+    others = tree.where(~common).select("key", "value")
+    corpus.gains = Values.of(tree.where(common))
+    corpus.other_gains = bit_table(others), bit_table(others.select(F.shiftleft("key", BITS).alias("key")))
+    return corpus, words, others
 
 
 def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame, tree: DataFrame) -> DataFrame:
@@ -234,11 +261,14 @@ def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame, tree: DataFra
             line, holders = symbols(owners, hashes, n, model.contexts[0])
             logs = np.bincount(owners[known], np.log10((counts - DISCOUNT) / whole), minlength=n).astype(float)
             open_keys, open_owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for at, context, key, _ in steps(line, model.contexts):
-                for wanted in (~context, key):
+            for at, context, _, key in steps(line, model.contexts):
+                for wanted in (context, key):
                     found, values = model.gains.look_up(wanted)
                     logs += np.bincount(holders[at[found]], values, minlength=n)
-                    left = ~found & marked(model.other_gains, wanted)
+                    first, second = model.other_gains
+                    left = np.flatnonzero(~found)
+                    left = left[marked(first, wanted[left])]
+                    left = left[marked(second, wanted[left] << np.uint64(BITS))]
                     open_keys.append(wanted[left])
                     open_owners.append(holders[at[left]])
             open_keys, open_owners = np.concatenate(open_keys), np.concatenate(open_owners)
@@ -271,12 +301,14 @@ def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame, tree: DataFra
     each = float(np.log10(corpus.tokens + corpus.distinct + 1.0))
     nothing = F.lit(0.0)
     rare_known = F.coalesce("rare_known", F.lit(0))
+    # The lists of keys stay where they are stored.
+    scored = scored.withColumn("n_rare", F.size("rare")).drop("rare", "steps")
     return scored.join(rare, "row", "left").join(more, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("known") + rare_known + F.lit(int(corpus.documents > 0))).alias("n_known"),
         F.lit(corpus.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", nothing) + end - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("logs") + F.coalesce("rare_logs", nothing) + F.coalesce("more_logs", nothing) + (F.size("rare") - rare_known) * unseen + last).alias("score"),
+        (F.col("logs") + F.coalesce("rare_logs", nothing) + F.coalesce("more_logs", nothing) + (F.col("n_rare") - rare_known) * unseen + last).alias("score"),
     )
 
 

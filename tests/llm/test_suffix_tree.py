@@ -114,6 +114,20 @@ def test_bit_table(spark):
     assert marked(bits, keys[:2000].view(np.uint64)).all() and marked(bits, keys[2000:].view(np.uint64)).mean() < 0.01
 
 
+def test_a_step_is_counted_by_one_number(spark, tmp_path, monkeypatch):
+    """What the counts of steps take on disk and network is one key and one count each."""
+    stored = {}
+
+    def saved(df, purpose):
+        stored.setdefault(purpose, df.columns)
+        df.write.parquet(f"{tmp_path}/{purpose}-{len(list(tmp_path.iterdir()))}")
+        return df
+
+    monkeypatch.setattr(suffix_tree, "saved", saved)
+    learn(spark.createDataFrame([("a b a b",)] * 20, "text string"), depth=1, least=5, rare=3)
+    assert stored["tree-steps"] == ["step", "n"]
+
+
 def test_odd_texts(spark):
     train = spark.createDataFrame([("a b a",), ("",), ("é A",)], "text string")
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "\U0001F600 zz"), (4, "a " * 50_000)]
