@@ -68,7 +68,7 @@ def bit_table(keys: DataFrame) -> np.ndarray:
     """One bit for each place, set where a hash of the column ``key`` falls; 2 MB, however many there are."""
     blocks = keys.select(_place("key").alias("place")).groupBy(F.floor(F.col("place") / BLOCK).alias("block"))
     out = np.zeros((1 << BITS) // 8, dtype=np.uint8)
-    for row in blocks.agg(F.bitmap_construct_agg(F.col("place") % BLOCK).alias("bits")).toLocalIterator():
+    for row in blocks.agg(F.bitmap_construct_agg(F.col("place") % BLOCK).alias("bits")).collect():
         out[row["block"] * BLOCK // 8 :][: BLOCK // 8] = np.frombuffer(row["bits"], np.uint8)
     return out
 
