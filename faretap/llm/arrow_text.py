@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE = 1 << 22
+SLICE = 1 << 20
 SHINGLE = 5
 
 _BASE = 0x9E3779B97F4A7C15

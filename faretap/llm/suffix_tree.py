@@ -13,8 +13,8 @@ At the root a word has its count less a discount, and the discounts are the
 chance of a word that the corpus lacks.
 
 Tasks get two things of fixed size: a bit table that tells which hashes are
-worth looking up, and the values of frequent keys, whose number ``FREQUENT`` and
-``FREQUENT_STEPS`` bound.  All other values are joined.
+worth looking up, and the values of the most frequent keys, up to ``FREQUENT``
+and ``FREQUENT_STEPS`` of them.  All other values are joined.
 
 ``base_score`` is a model of single words with add-one smoothing, over the
 same vocabulary, to compare with.
@@ -44,18 +44,24 @@ DIVERGENCE = 2.0
 SMOOTHING = 4.0
 #: Taken from the count of each word, for unseen words.
 DISCOUNT = 0.75
-#: No more keys than this can each make up a FREQUENT-th of the corpus.
+#: Words whose counts tasks get, at most.
 FREQUENT = 1_000_000
-#: The same for the steps of the tree, of which there are up to two for each depth and token.
+#: Contexts and steps of the tree whose values tasks get, at most.
 FREQUENT_STEPS = 4_000_000
 #: A hash's place in a bit table is given by this many of its bits.
 BITS = 24
 #: Places whose bits one row of an aggregation holds.
 BLOCK = 1 << 15
-#: Texts that are scored at a time.
-TEXTS = 1000
+#: Bytes of text that a task works on at a time; a longer text stands alone.
+PIECE = 1 << 21
+#: Steps whose counts a task holds before it passes them on.
+HELD = 1 << 21
+#: Steps from contexts that make up a WIDE-th of the corpus are counted in 16 places.
+WIDE = 4096
 #: Symbols that are no words.  As with all symbols, the upper halves differ.
 END, OTHER = np.uint64(1 << 32), np.uint64(0)
+#: In place of the next symbol: all that follow the context too rarely.
+POOLED = 2
 LOWER = 0xFFFFFFFF
 _LOWER, _HALF = np.uint64(LOWER), np.uint64(32)
 
@@ -97,11 +103,28 @@ class Values:
         """Which hashes are among the keys, and the values of those."""
         if not len(self.keys):
             return np.zeros(len(hashes), dtype=bool), np.zeros(0)
-        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        # In order, neighbours are found in the same part of the memory.
+        order = np.argsort(hashes)
+        place = np.empty(len(hashes), dtype=np.int64)
+        place[order] = np.minimum(np.searchsorted(self.keys, hashes[order]), len(self.keys) - 1)
         known = self.keys[place] == hashes
         return known, self.values[place[known]]
 
 
+def most_frequent(rows: DataFrame, most: int) -> Column:
+    """Whether a row is among those with the largest ``n``, of which there are up to ``most``."""
+    # At most ``most`` rows can each have this share of the sum.
+    enough = (rows.agg(F.sum("n")).first()[0] or 0) // most + 1
+    sizes = {r["n"]: r["count"] for r in rows.groupBy(F.least("n", F.lit(enough)).alias("n")).count().collect()}
+    least, total = enough, sizes.pop(enough, 0)
+    for n in sorted(sizes, reverse=True):
+        total += sizes[n]
+        if total > most:
+            break
+        least = n
+    return F.col("n") >= least
+
+
 @dataclass
 class Corpus:
     """What scoring needs of the training texts, all of bounded size."""
@@ -117,19 +140,45 @@ class Corpus:
     other_gains: tuple[np.ndarray, ...] = ()
 
 
-def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, at most ``TEXTS`` at a time."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with up to ``PIECE`` bytes of text at a time."""
     for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            yield batch.slice(at, TEXTS)
+        _, ends = utf8(batch.column("text"))
+        at = 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + PIECE, "right")) - 1)
+            yield batch.slice(at, stop - at)
+            at = stop
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _pieces(batches):
         words, n = np.unique(hashed_words(*utf8(batch.column("text")))[1], return_counts=True)
         yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts, from several such pairs."""
+    keys, n = map(np.concatenate, zip(*counts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _bundles(steps: np.ndarray, n: np.ndarray, wide: np.ndarray) -> pa.RecordBatch:
+    """Sorted steps and their counts in up to 4096 rows; a step's row is told by its context, and by its symbol if that is wide."""
+    context, following = (steps >> _HALF).astype(np.uint32), steps.astype(np.uint32)
+    part = np.where(np.isin(context, wide), following >> np.uint32(28), np.uint32(0))
+    bundle = ((context >> np.uint32(20)) ^ (part << np.uint32(8))).astype(np.uint16)
+    order = np.argsort(bundle, kind="stable")
+    sizes = np.bincount(bundle, minlength=4096)
+    used = np.flatnonzero(sizes).astype(np.int32)
+    ends = pa.array(np.append(0, np.cumsum(sizes[used])).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x[order].astype(np.int32))) for x in (context.view(np.int32), following.view(np.int32), n)]
+    return pa.record_batch([pa.array(used), *lists], names=["bundle", "context", "next", "n"])
+
+
 def symbols(owners: np.ndarray, hashes: np.ndarray, texts: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts in a line, with an end before and after each, and the text that each belongs to."""
     line = np.full(len(hashes) + texts + 1, END)
@@ -166,14 +215,15 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int =
     The tree has what a context (key: half of its hash and its depth, with all
     bits turned) and a context with a next symbol (key: their hash) add to a
     token's log10 chance.  Steps are counted by one number each; what else the
-    tree needs of them is found for those that are not rare.
+    tree needs of them is found for those that are not rare.  On their way to be
+summed, many steps in order of their contexts share a row, so that each takes few bytes.
     """
     texts = texts.select("text")
     words = saved(texts.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     documents = texts.count()
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     tokens, distinct = totals["n"] + documents, totals["distinct"] + (documents > 0)
-    corpus = Corpus(tokens, distinct, documents, Values.of(words.where(F.col("n") * FREQUENT >= tokens).withColumn("value", F.col("n"))))
+    corpus = Corpus(tokens, distinct, documents, Values.of(words.where(most_frequent(words, FREQUENT)).withColumn("value", F.col("n"))))
 
     end = words.sparkSession.range(1).select(F.lit(int(END)).cast("long").alias("key"), F.lit(documents).cast("long").alias("n"))
     frequent = words.union(end).where(F.col("n") >= least)
@@ -187,17 +237,24 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int =
     chances = chances.union(words.sparkSession.range(1).select(F.lit(int(OTHER)).cast("long"), F.lit(rest)))
     before = chances.groupBy(F.col("step").alias("shorter")).agg(F.sum("chance").alias("before"))
     tree = suffixes = None
+    longer = frequent
     for level in range(1, depth + 1):
-        known = texts.sparkSession.sparkContext.broadcast((own, corpus.contexts))
+        wide = longer.where(F.col("n") * WIDE >= tokens).select(F.shiftrightunsigned("key", 32).alias("context")).toArrow()
+        known = texts.sparkSession.sparkContext.broadcast((own, corpus.contexts, wide.column("context").to_numpy().astype(np.uint32)))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, contexts = known.value
-            for batch in _few(batches):
+            own, contexts, wide = known.value
+            held = []
+            for batch in _pieces(batches):
                 line, _ = symbols(*hashed_words(*utf8(batch.column("text"))), len(batch), own)
                 for _, _, found, _ in steps(line, contexts):
                     pass
-                found, n = np.unique(found, return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["step", "n"])
+                held.append(np.unique(found, return_counts=True))
+                if sum(len(keys) for keys, _ in held) > HELD:
+                    yield _bundles(*_summed(held), wide)
+                    held = []
+            if held:
+                yield _bundles(*_summed(held), wide)
 
         def hashed(batches: Iterator[pa.RecordBatch], level: int = level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -207,10 +264,18 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int =
                 yield pa.record_batch(columns, names=[*batch.schema.names, "key", "suffix"])
 
         context = F.shiftright("step", 32)
-        seen = saved(texts.mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")), "tree-steps")
-        left = F.sum(F.when(F.col("n") < rare, F.col("n")).otherwise(0)) + SMOOTHING
+        # Both sums stay where the bundles have been sent.
+        counted = texts.mapInArrow(count, "bundle int, context array<int>, next array<int>, n array<int>").repartition("bundle")
+        counted = counted.select("bundle", F.explode(F.arrays_zip("context", "next", "n")).alias("step")).select("bundle", "step.*")
+        counted = counted.groupBy("bundle", "context", "next").agg(F.sum("n").alias("n"))
+        counted = counted.withColumn("next", F.when(F.col("n") < rare, POOLED).otherwise(F.col("next")))
+        counted = counted.groupBy("bundle", "context", "next").agg(F.sum("n").alias("n"))
+        step = F.shiftleft(F.col("context").cast("long"), 32).bitwiseOR(F.col("next").cast("long").bitwiseAND(F.lit(LOWER)))
+        seen = saved(counted.select(step.alias("step"), "n"), "tree-steps")
+        pooled = F.col("step").bitwiseAND(F.lit(LOWER)) == POOLED
+        left = F.sum(F.when(pooled, F.col("n")).otherwise(0)) + SMOOTHING
         sizes = saved(seen.groupBy(context.alias("context")).agg((F.sum("n") + SMOOTHING).alias("whole"), left.alias("left")), "tree-sizes")
-        often, shorter = seen.where(F.col("n") >= rare), F.col("step").bitwiseAND(F.lit(LOWER))
+        often, shorter = seen.where(~pooled), F.col("step").bitwiseAND(F.lit(LOWER))
         if suffixes is not None:
             often = often.join(broadcast_if_small(suffixes), context == F.col("context")).drop("context")
             shorter = shorter.bitwiseOR(F.shiftleft("suffix", 32))
@@ -232,7 +297,7 @@ def learn(texts: DataFrame, depth: int = DEPTH, least: int = LEAST, rare: int =
         suffixes = longer.groupBy(F.shiftright("key", 32).alias("context")).agg(F.max("suffix").alias("suffix"))
         corpus.contexts.append(bit_table(longer))
     corpus.contexts.pop()
-    common = F.col("n") * FREQUENT_STEPS >= tokens
+    common = most_frequent(tree, FREQUENT_STEPS)
     others = tree.where(~common).select("key", "value")
     corpus.gains = Values.of(tree.where(common))
     corpus.other_gains = bit_table(others), bit_table(others.select(F.shiftleft("key", BITS).alias("key")))
@@ -254,7 +319,7 @@ def score_texts(docs: DataFrame, corpus: Corpus, words: DataFrame, tree: DataFra
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in _few(batches):
+        for batch in _pieces(batches):
             owners, hashes = hashed_words(*utf8(batch.column("text")))
             n = len(batch)
             known, counts = model.words.look_up(hashes)

@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from faretap.llm import suffix_tree
-from faretap.llm.suffix_tree import DISCOUNT, DIVERGENCE, SMOOTHING, bit_table, document_scores, learn, marked, score_texts
+from faretap.llm import arrow_text, suffix_tree
+from faretap.llm.suffix_tree import DISCOUNT, DIVERGENCE, SMOOTHING, _bundles, bit_table, document_scores, learn, marked, most_frequent, score_texts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -89,6 +90,9 @@ def test_scores_equal_a_plain_tree(spark, monkeypatch, frequent):
     """The texts are made up, with words that depend on the two before."""
     monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
     monkeypatch.setattr(suffix_tree, "FREQUENT_STEPS", frequent)
+    if frequent == 20:
+        monkeypatch.setattr(suffix_tree, "HELD", 30)
+        monkeypatch.setattr(suffix_tree, "WIDE", 10)
     rng = random.Random(2)
 
     def made_up():
@@ -128,6 +132,42 @@ def test_a_step_is_counted_by_one_number(spark, tmp_path, monkeypatch):
     assert stored["tree-steps"] == ["step", "n"]
 
 
+def test_words_are_counted_in_pieces(monkeypatch):
+    """However many texts a batch has, a task holds the words of a few."""
+    sizes = []
+
+    def hashed_words(data, offsets):
+        sizes.append(len(data))
+        return arrow_text.hashed_words(data, offsets)
+
+    monkeypatch.setattr(suffix_tree, "hashed_words", hashed_words)
+    monkeypatch.setattr(suffix_tree, "PIECE", 100, raising=False)
+    texts = ["a b c d e"] * 50 + [""] * 3 + ["a " * 200, "b"]
+    counts = Counter()
+    for rows in suffix_tree._word_counts(iter([pa.record_batch([pa.array(texts)], names=["text"])])):
+        counts.update(dict(zip(*(column.to_pylist() for column in rows.columns))))
+    assert sorted(counts.values()) == [50, 50, 50, 51, 250] and sorted(sizes)[-2:] == [99, 400]
+
+
+def test_tasks_get_as_many_of_the_most_frequent_as_fit(spark):
+    rows = spark.createDataFrame([(n,) for n in [1] * 50 + [2] * 5 + [3, 4, 900]], "n long")
+    assert [rows.where(most_frequent(rows, most)).count() for most in (1, 2, 7, 8, 57, 58, 1000)] == [1, 2, 3, 8, 8, 58, 58]
+    assert rows.limit(0).where(most_frequent(rows.limit(0), 5)).count() == 0
+
+
+def test_bundles_keep_each_step_together():
+    rng = np.random.default_rng(3)
+    steps = np.unique(rng.integers(0, 50, 5000).astype(np.uint64) * np.uint64(0x5000001 << 32) + rng.integers(0, 1 << 32, 5000).astype(np.uint64))
+    context, wide = steps >> np.uint64(32), np.array([0x5000001 * 7], dtype=np.uint32)
+    places = {}
+    for part in (steps, steps[::3]):
+        rows = _bundles(part, np.ones(len(part), dtype=np.int64), wide).to_pylist()
+        found = {(c % 2**32 << 32) + s % 2**32: r["bundle"] for r in rows for c, s in zip(r["context"], r["next"])}
+        assert set(found) == set(part.tolist()) and all(places.setdefault(step, at) == at for step, at in found.items())
+    spread = [len({places[int(s)] for s in steps[context == c]}) for c in np.unique(context)]
+    assert sorted(spread) == [1] * 49 + [16]
+
+
 def test_odd_texts(spark):
     train = spark.createDataFrame([("a b a",), ("",), ("é A",)], "text string")
     rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "\U0001F600 zz"), (4, "a " * 50_000)]
